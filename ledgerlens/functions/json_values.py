@@ -48,14 +48,37 @@ def _single_json_value(text: Column) -> Column:
     """True when nothing but white space follows the first JSON value in ``text``.
 
     Jackson stops after the first value, so trailing text is detected by
-    wrapping the line twice: as the only element of an array (catches anything
-    except a trailing ``]``) and as the value of a one-key object (catches a
-    trailing ``]``).  Either wrapper fails to parse, or counts two elements,
-    when extra text follows.
+    wrapping the line.  As the value of a one-key object, any trailing text
+    either fails to parse or adds keys, unless it starts by closing that object
+    with ``}``.  As the only element of an array, a trailing ``}`` fails to
+    parse.  The array wrapper is only needed when a ``}`` follows a ``}``.
     """
-    as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce((as_array == 1) & as_member.isNotNull(), F.lit(False))
+    as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    may_close_twice = text.rlike(r"\}\s*\}")
+    single = (F.size(as_member) == 1) & (~may_close_twice | (as_array == 1))
+    return F.coalesce(single, F.lit(False))
+
+
+def strict_parse(text: Column, keys: Sequence[str]) -> Column:
+    """First stage of ``strict_object``: the lenient parse plus the strictness checks.
+
+    Returns a struct ``(parsed, single)``; project it once as a column, then
+    pass that column to ``accepted_object`` so the text is parsed only once.
+    """
+    fields = [T.StructField(k, T.VariantType()) for k in keys]
+    schema = T.StructType(fields + [T.StructField("_malformed", T.StringType())])
+    return F.struct(
+        F.from_json(text, schema, STRICT_JSON_OPTIONS).alias("parsed"),
+        _single_json_value(text).alias("single"),
+    )
+
+
+def accepted_object(stage: Column) -> Column:
+    """Second stage of ``strict_object``: the object, or NULL when the text was not one."""
+    parsed = stage["parsed"]
+    ok = parsed.isNotNull() & parsed["_malformed"].isNull() & stage["single"]
+    return F.when(ok, parsed.dropFields("_malformed"))
 
 
 def strict_object(text: Column, keys: Sequence[str]) -> Column:
@@ -64,60 +87,57 @@ def strict_object(text: Column, keys: Sequence[str]) -> Column:
     Returns a struct with one VARIANT field per requested key (SQL NULL when the
     key is absent, a variant null when it holds JSON ``null``), or SQL NULL when
     the text is not one RFC 8259 object.  A key given twice keeps its last
-    value; ``\\u`` escapes are decoded.
+    value; ``\\u`` escapes are decoded.  For large inputs prefer the two-stage
+    form (``strict_parse`` then ``accepted_object``), which parses once.
     """
-    fields = [T.StructField(k, T.VariantType()) for k in keys]
-    schema = T.StructType(fields + [T.StructField("_malformed", T.StringType())])
-    parsed = F.from_json(text, schema, STRICT_JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed["_malformed"].isNull() & _single_json_value(text)
-    return F.when(ok, parsed.dropFields("_malformed"))
+    return accepted_object(strict_parse(text, keys))
 
 
 def json_kind(value: Column) -> Column:
-    """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, ..."""
+    """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, ...
+
+    Computing it is the costly part of typing a value, so the typing functions
+    below take it as an argument: project it once per value, then reuse it.
+    """
     return F.schema_of_variant(value)
 
 
-def is_json_number(value: Column) -> Column:
-    return F.coalesce(json_kind(value).rlike(_JSON_NUMBER_TYPES), F.lit(False))
+def is_json_number(kind: Column) -> Column:
+    return F.coalesce(kind.rlike(_JSON_NUMBER_TYPES), F.lit(False))
 
 
-def is_json_integer(value: Column) -> Column:
-    return F.coalesce(json_kind(value).rlike(_JSON_INTEGER_TYPES), F.lit(False))
+def is_json_integer(kind: Column) -> Column:
+    return F.coalesce(kind.rlike(_JSON_INTEGER_TYPES), F.lit(False))
 
 
-def is_json_string(value: Column) -> Column:
-    return F.coalesce(json_kind(value) == "STRING", F.lit(False))
+def is_json_string(kind: Column) -> Column:
+    return F.coalesce(kind == "STRING", F.lit(False))
 
 
-def text_or_integer(value: Column) -> Column:
+def text_or_integer(value: Column, kind: Column) -> Column:
     """A JSON string's content, or an integer JSON number's digits; else NULL."""
-    return F.when(
-        is_json_string(value) | is_json_integer(value),
-        F.try_variant_get(value, "$", "string"),
-    )
+    return F.when(is_json_string(kind) | is_json_integer(kind), F.try_variant_get(value, "$", "string"))
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: Column, kind: Column) -> Column:
     """A JSON string's content; NULL for any other JSON type."""
-    return F.when(is_json_string(value), F.try_variant_get(value, "$", "string"))
+    return F.when(is_json_string(kind), F.try_variant_get(value, "$", "string"))
 
 
-def json_bigint(value: Column) -> Column:
+def json_bigint(value: Column, kind: Column) -> Column:
     """An integer JSON number within BIGINT range; NULL for anything else."""
-    return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
+    return F.when(is_json_integer(kind), F.try_variant_get(value, "$", "bigint"))
 
 
-def json_string_array(value: Column) -> Column:
+def json_string_array(value: Column, kind: Column) -> Column:
     """A JSON array whose elements are all strings (or null), else NULL."""
-    kind = json_kind(value)
     return F.when(
         kind.rlike(r"^ARRAY<(STRING|VOID)>$") | (kind == "ARRAY<>"),
         F.try_variant_get(value, "$", "array<string>"),
     )
 
 
-def metric_number(value: Column) -> Column:
+def metric_number(value: Column, kind: Column) -> Column:
     """A JSON number as DOUBLE, or a JSON string that is a whole decimal literal.
 
     Text such as ``"12.50"`` becomes 12.5; ``"n/a"``, ``"1.234,56"``,
@@ -125,8 +145,8 @@ def metric_number(value: Column) -> Column:
     """
     text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
-        .when(is_json_string(value) & text.rlike(_DECIMAL_LITERAL), text.try_cast("double"))
+        F.when(is_json_number(kind), F.try_variant_get(value, "$", "double"))
+        .when(is_json_string(kind) & text.rlike(_DECIMAL_LITERAL), text.try_cast("double"))
     )
 
 
@@ -135,7 +155,7 @@ def _seconds_to_instant(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
-def event_instant(value: Column) -> Column:
+def event_instant(value: Column, kind: Column) -> Column:
     """Interpret a JSON value as a UTC instant, independent of the session time zone.
 
     * a JSON number, or a string of digits only: epoch seconds (fractions kept
@@ -152,10 +172,10 @@ def event_instant(value: Column) -> Column:
     parsed = zoned.try_cast("timestamp")
     parsed_seconds = F.unix_micros(parsed) / F.lit(1_000_000)
     return (
-        F.when(is_json_number(value), _seconds_to_instant(numeric_seconds))
-        .when(is_json_string(value) & text.rlike(_DIGITS), _seconds_to_instant(digit_seconds))
+        F.when(is_json_number(kind), _seconds_to_instant(numeric_seconds))
+        .when(is_json_string(kind) & text.rlike(_DIGITS), _seconds_to_instant(digit_seconds))
         .when(
-            is_json_string(value) & text.rlike(_ISO_INSTANT),
+            is_json_string(kind) & text.rlike(_ISO_INSTANT),
             F.when(parsed_seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), parsed),
         )
     )

@@ -50,8 +50,8 @@ def run_counts(
     """Counts a run reports for each ingest day, from one scan of ``lines``."""
     chosen = tuple(DEFAULT_RULES if rules is None else rules)
     classified = raw.classify(lines)
-    typed = classified.select(
-        "ingest_date", "kind", "seq", *raw.typed_fields(F.col("doc"))
+    typed = raw.with_typed_fields(classified).select(
+        "ingest_date", "kind", "seq", *raw.REPORT_KEYS
     ).withColumn("_id", F.when(F.col("kind") == raw.RECORD, F.col("event_id")))
     groups = typed.groupBy("ingest_date", "kind", "_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(_survivor_key()).alias("best")

@@ -105,8 +105,8 @@ def ingest_days(
 
     classified = raw.classify(selected).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = classified.where(F.col("kind") == raw.RECORD).select(
-            "seq", "ingest_date", "file_name", *raw.typed_fields(F.col("doc"))
+        records = raw.with_typed_fields(classified.where(F.col("kind") == raw.RECORD)).select(
+            *raw.RECORD_COLUMNS
         )
         chosen = clean_ops.filter_source(records, source_system)
         cleaned = clean_ops.clean_events(chosen, run_ts).persist(StorageLevel.MEMORY_AND_DISK)

@@ -66,9 +66,22 @@ def select_days(lines: DataFrame, days: Iterable[date | str] | None = None) -> D
     return lines.where(F.col("ingest_date").isin(chosen))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing is the costly step, and a few large row groups give only a few
+    splits.  Such a scan is small by construction, so one round-robin exchange
+    buys full parallelism; a scan with enough splits is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str, days: Iterable[date | str] | None = None) -> DataFrame:
     """Read a Parquet table of landed lines, restricted to the chosen ingest days."""
-    return select_days(spark.read.schema(LINE_SCHEMA).parquet(path), days)
+    return spread_narrow_scan(select_days(spark.read.schema(LINE_SCHEMA).parquet(path), days))
 
 
 def read_landed_files(spark: SparkSession, raw_root: str, days: Iterable[date | str]) -> DataFrame:
@@ -94,42 +107,64 @@ def read_landed_files(spark: SparkSession, raw_root: str, days: Iterable[date |
     )
 
 
+def _parsed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lines with their parsed object ``doc`` (NULL unless the line is one strict object).
+
+    The parse is projected once as its own column, and the object is taken from
+    that column, so each line is tokenized once however often ``doc`` is used.
+    """
+    staged = lines.select("*", J.strict_parse(F.col("line"), keys).alias("_stage"))
+    return staged.select(*lines.columns, J.accepted_object(F.col("_stage")).alias("doc"))
+
+
 def classify(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Add ``kind`` (record, blank or malformed) and the parsed object ``doc``.
 
     ``doc`` holds the report keys (and any requested extras) as VARIANT values;
     it is NULL for blank and malformed lines.
     """
-    doc = J.strict_object(F.col("line"), (*REPORT_KEYS, *extra_keys))
-    return (
-        lines.withColumn("doc", doc)
-        .withColumn(
-            "kind",
-            F.when(F.col("doc").isNotNull(), F.lit(RECORD))
-            .when(J.is_blank(F.col("line")), F.lit(BLANK))
-            .otherwise(F.lit(MALFORMED)),
-        )
+    parsed = _parsed_lines(lines, (*REPORT_KEYS, *extra_keys))
+    return parsed.withColumn(
+        "kind",
+        F.when(F.col("doc").isNotNull(), F.lit(RECORD))
+        .when(J.is_blank(F.col("line")), F.lit(BLANK))
+        .otherwise(F.lit(MALFORMED)),
     )
 
 
-def typed_fields(doc: Column) -> list[Column]:
-    """The four report fields, typed: ids and names as text, value as double, time as instant."""
-    return [
-        J.text_or_integer(doc["event_id"]).alias("event_id"),
-        J.text_or_integer(doc["source_system"]).alias("source_system"),
-        J.metric_number(doc["metric_value"]).alias("metric_value"),
-        J.event_instant(doc["event_ts"]).alias("event_ts"),
-    ]
+def _kinds(doc: Column, keys) -> list[Column]:
+    return [J.json_kind(doc[k]).alias(f"_kind_{k}") for k in keys]
 
 
-def extra_fields(doc: Column) -> list[Column]:
-    """The optional extras of a report, typed; NULL when absent or of another type."""
-    return [
-        J.json_string(doc["unit"]).alias("unit"),
-        J.json_string_array(doc["tags"]).alias("tags"),
-        J.json_string(doc["note"]).alias("note"),
-        J.json_bigint(doc["schema_version"]).alias("schema_version"),
-    ]
+def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "doc") -> DataFrame:
+    """Add the typed report fields (and extras) of the parsed object ``doc``.
+
+    The JSON type of each value is projected once and reused by every test of
+    it; the kinds are dropped afterwards.
+    """
+    keys = (*REPORT_KEYS, *(EXTRA_KEYS if with_extras else ()))
+    d = F.col(doc)
+    staged = parsed.select("*", *_kinds(d, keys))
+
+    def kind(k: str) -> Column:
+        return F.col(f"_kind_{k}")
+
+    typed = {
+        "event_id": J.text_or_integer(d["event_id"], kind("event_id")),
+        "source_system": J.text_or_integer(d["source_system"], kind("source_system")),
+        "metric_value": J.metric_number(d["metric_value"], kind("metric_value")),
+        "event_ts": J.event_instant(d["event_ts"], kind("event_ts")),
+    }
+    if with_extras:
+        typed.update(
+            {
+                "unit": J.json_string(d["unit"], kind("unit")),
+                "tags": J.json_string_array(d["tags"], kind("tags")),
+                "note": J.json_string(d["note"], kind("note")),
+                "schema_version": J.json_bigint(d["schema_version"], kind("schema_version")),
+            }
+        )
+    return staged.withColumns(typed).drop(*[f"_kind_{k}" for k in keys])
 
 
 def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
@@ -141,12 +176,19 @@ def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
     read.
     """
     extras = EXTRA_KEYS if with_extras else ()
-    parsed = classify(lines, extras).where(F.col("kind") == RECORD)
-    doc = F.col("doc")
-    cols = [F.col("seq"), F.col("ingest_date"), F.col("file_name"), *typed_fields(doc)]
-    if with_extras:
-        cols += extra_fields(doc)
-    return parsed.select(*cols)
+    staged = lines.select(
+        "seq", "ingest_date", "file_name", J.strict_parse(F.col("line"), (*REPORT_KEYS, *extras)).alias("_stage")
+    )
+    doc = J.accepted_object(F.col("_stage"))
+    # Selecting records with a generator rather than a filter keeps the parse
+    # in one place: a filter on the parsed object would be pushed below the
+    # projection with the parse copied into it, so each line would be parsed
+    # twice (and before any exchange that spreads the scan).
+    parsed = staged.select(
+        "seq", "ingest_date", "file_name", F.explode(F.when(doc.isNotNull(), F.array(doc))).alias("doc")
+    )
+    cols = [*RECORD_COLUMNS, *extras]
+    return with_typed_fields(parsed, with_extras).select(*cols)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
