@@ -75,55 +75,80 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
 
 
 # -- checking delivered records -------------------------------------------------
+#
+# Each record's message is parsed once, inside a ``transform`` over the batch's
+# record array, before any explode: checks then read fields of that parse, and
+# filters on the check result cannot be pushed below the explode (which would
+# copy the parse into the filter).
+
+
+def _staged(record: Column) -> Column:
+    """A delivered record with its message parsed (once) and its delivery fields."""
+    sns = record["Sns"]
+    return F.struct(
+        sns["MessageId"].alias("message_id"),
+        sns["Timestamp"].alias("published_at"),
+        (sns.isNull() | sns["Message"].isNull()).alias("no_message"),
+        J.strict_parse(sns["Message"], ALERT_KEYS).alias("stage"),
+    )
 
 
-def _message_doc(record: Column) -> Column:
-    return J.strict_object(record["Sns"]["Message"], ALERT_KEYS)
+def _doc(staged: Column) -> Column:
+    return J.accepted_object(staged["stage"])
 
 
 def _missing_keys(doc: Column) -> Column:
     return F.array_compact(F.array(*[F.when(doc[k].isNull(), F.lit(k)) for k in ALERT_KEYS]))
 
 
-def reject_reason(record: Column) -> Column:
-    """The first failing check of a delivered record, or NULL when it is a valid alert."""
-    message = record["Sns"]["Message"]
-    doc = _message_doc(record)
+def _count(doc: Column) -> Column:
+    value = doc["issues_count"]
+    return J.json_bigint(value, J.json_kind(value))
+
+
+def _reason(staged: Column) -> Column:
+    """The first failing check of a staged record, or NULL when it is a valid alert."""
+    doc = _doc(staged)
     return (
-        F.when(record["Sns"].isNull() | message.isNull(), F.lit(REJECT_NO_MESSAGE))
+        F.when(staged["no_message"], F.lit(REJECT_NO_MESSAGE))
         .when(doc.isNull(), F.lit(REJECT_INVALID_JSON))
         .when(F.size(_missing_keys(doc)) > 0, F.lit(REJECT_MISSING_KEYS))
-        .when(J.json_bigint(doc["issues_count"]).isNull(), F.lit(REJECT_BAD_COUNT))
+        .when(_count(doc).isNull(), F.lit(REJECT_BAD_COUNT))
     )
 
 
 def _alert_text(value: Column) -> Column:
     """A JSON string's content, NULL for JSON null, else the value's JSON text."""
+    kind = J.json_kind(value)
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(J.is_json_string(value), F.try_variant_get(value, "$", "string"))
+        .when(J.is_json_string(kind), F.try_variant_get(value, "$", "string"))
         .otherwise(F.to_json(value))
     )
 
 
+def _with_staged_records(envelopes: DataFrame) -> DataFrame:
+    return envelopes.withColumn("_staged", F.transform(F.col("records"), _staged))
+
+
 def unpack(envelopes: DataFrame) -> DataFrame:
-    """One row per delivered record, with its 0-based position and check result."""
-    exploded = envelopes.select(
+    """One row per delivered record, with its 0-based position, check result and parsed message."""
+    exploded = _with_staged_records(envelopes).select(
         "batch_id",
         "received_at",
         F.coalesce(F.col("environment"), F.lit(DEFAULT_ENVIRONMENT)).alias("environment"),
-        F.posexplode("records").alias("record_index", "record"),
+        F.posexplode("_staged").alias("record_index", "s"),
     )
-    record = F.col("record")
+    staged = F.col("s")
     return exploded.select(
         "batch_id",
         F.col("record_index").cast("int").alias("record_index"),
         "received_at",
         "environment",
-        record["Sns"]["MessageId"].alias("message_id"),
-        record["Sns"]["Timestamp"].alias("published_at"),
-        reject_reason(record).alias("reason"),
-        _message_doc(record).alias("doc"),
+        staged["message_id"].alias("message_id"),
+        staged["published_at"].alias("published_at"),
+        _reason(staged).alias("reason"),
+        _doc(staged).alias("doc"),
     )
 
 
@@ -141,7 +166,7 @@ def parse_alerts(envelopes: DataFrame) -> DataFrame:
         _alert_text(doc["event"]).alias("event"),
         _alert_text(doc["execution_date"]).alias("execution_date"),
         _alert_text(doc["source_system"]).alias("source_system"),
-        J.json_bigint(doc["issues_count"]).alias("issues_count"),
+        _count(doc).alias("issues_count"),
         _alert_text(doc["severity"]).alias("severity"),
     )
 
@@ -154,16 +179,15 @@ def rejected_alerts(envelopes: DataFrame) -> DataFrame:
 
 
 def tally(envelopes: DataFrame) -> DataFrame:
-    """Per delivery batch: records processed and records failed, without exploding."""
-    accepted = F.filter(F.col("records"), lambda r: reject_reason(r).isNull())
-    processed = F.coalesce(F.size(accepted), F.lit(0))
-    total = F.coalesce(F.size(F.col("records")), F.lit(0))
-    processed = F.when(F.col("records").isNull(), F.lit(0)).otherwise(processed)
-    total = F.when(F.col("records").isNull(), F.lit(0)).otherwise(total)
-    return envelopes.select(
+    """Per delivery batch: records processed and records failed, without exploding or shuffling."""
+    staged = F.col("_staged")
+    processed = F.size(F.filter(staged, lambda s: _reason(s).isNull()))
+    total = F.size(staged)
+    has_records = staged.isNotNull()
+    return _with_staged_records(envelopes).select(
         "batch_id",
-        processed.cast("bigint").alias("processed"),
-        (total - processed).cast("bigint").alias("errors"),
+        F.when(has_records, processed).otherwise(F.lit(0)).cast("bigint").alias("processed"),
+        F.when(has_records, total - processed).otherwise(F.lit(0)).cast("bigint").alias("errors"),
     )
 
 
