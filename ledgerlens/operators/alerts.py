@@ -133,11 +133,18 @@ def _with_staged_records(envelopes: DataFrame) -> DataFrame:
 
 def unpack(envelopes: DataFrame) -> DataFrame:
     """One row per delivered record, with its 0-based position, check result and parsed message."""
-    exploded = _with_staged_records(envelopes).select(
-        "batch_id",
-        "received_at",
-        F.coalesce(F.col("environment"), F.lit(DEFAULT_ENVIRONMENT)).alias("environment"),
-        F.posexplode("_staged").alias("record_index", "s"),
+    # The outer form keeps Catalyst from inferring a non-empty-array filter
+    # below the explode, which would re-run the parse; batches without records
+    # give one all-NULL row, dropped right after.
+    exploded = (
+        _with_staged_records(envelopes)
+        .select(
+            "batch_id",
+            "received_at",
+            F.coalesce(F.col("environment"), F.lit(DEFAULT_ENVIRONMENT)).alias("environment"),
+            F.posexplode_outer("_staged").alias("record_index", "s"),
+        )
+        .where(F.col("record_index").isNotNull())
     )
     staged = F.col("s")
     return exploded.select(

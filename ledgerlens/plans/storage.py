@@ -70,20 +70,15 @@ def reprocess_system_day(
 
 
 def silver_catalog(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
-    """Register the silver folder in the catalog, keep it synced, count rows per partition.
+    """Register the silver folder in the catalog, load every day, sync, count rows per partition.
 
-    The first half of the days is loaded before registration and the rest
-    after it, so the sync must pick up partitions written later.
+    The table is registered before the load, so the sync must pick up
+    partitions written after registration.
     """
-    run_ts = run_instant(run_ts)
     paths = LakePaths(scratch_folder(spark, "catalog"))
-    first, last = tables.ingest_day_bounds(spark, data_dir)
-    middle = first + (last - first) / 2
-    all_days = ingest.day_range(first, last)
-    tables.load_silver(spark, data_dir, paths, run_ts, [d for d in all_days if d <= middle])
     name = f"silver_{uuid.uuid4().hex[:12]}"
-    qualified = catalog.register_silver(spark, paths.silver, CATALOG_DATABASE, name)
-    tables.load_silver(spark, data_dir, paths, run_ts, [d for d in all_days if d > middle])
+    qualified = catalog.register_silver(spark, paths.silver, CATALOG_DATABASE, name, sync=False)
+    tables.load_silver(spark, data_dir, paths, run_instant(run_ts))
     catalog.sync_partitions(spark, qualified)
     return catalog.partition_row_counts(spark, qualified)
 

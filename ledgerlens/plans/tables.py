@@ -47,7 +47,7 @@ def records(spark: SparkSession, data_dir: str, days=None, with_extras: bool = F
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, ENVELOPES)
+    return raw.spread_narrow_scan(table(spark, data_dir, ENVELOPES))
 
 
 def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,13 @@ def _checked(name: str) -> str:
     return name
 
 
-def register_silver(spark: SparkSession, path: str, database: str, table: str) -> str:
+def register_silver(spark: SparkSession, path: str, database: str, table: str, sync: bool = True) -> str:
     """Create the database and the external silver table if absent, then sync partitions.
 
     The table has a fixed schema and partition columns; syncing makes partitions
-    written after registration visible.  Returns the qualified table name.
+    written after registration visible.  A table registered before its first
+    load is synced after that load instead (``sync=False``).  Returns the
+    qualified table name.
     """
     db, tb = _checked(database), _checked(table)
     qualified = f"{db}.{tb}"
@@ -43,7 +45,8 @@ def register_silver(spark: SparkSession, path: str, database: str, table: str) -
         LOCATION '{location}'
         """
     )
-    sync_partitions(spark, qualified)
+    if sync:
+        sync_partitions(spark, qualified)
     return qualified
 
 
