@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import alarms
 from ledgerlens.operators import alerts as alert_ops
 from ledgerlens.plans import tables
-from ledgerlens.plans.handler import AlertTables, handle_alerts
+from ledgerlens.plans.handler import AlertTables, handle_alerts, store_history
 from ledgerlens.session import scratch_folder
 
 
@@ -31,8 +31,10 @@ def alerts_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert history: accepted alerts with environment and handling time."""
-    return alert_ops.history(_parsed(spark, data_dir))
+    """Alert history: accepted alerts with environment and handling time, stored by handling day."""
+    out = AlertTables(scratch_folder(spark, "alert-history"))
+    store_history(alert_ops.history(_parsed(spark, data_dir)), out)
+    return out.read_history(spark)
 
 
 def alert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

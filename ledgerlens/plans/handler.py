@@ -54,6 +54,12 @@ class AlertTables:
         return lake.read_partitioned(spark, self.path("history"), HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
+def store_history(history: DataFrame, out: AlertTables) -> None:
+    """Write history rows into the history table, one partition per handling day."""
+    rows = history.withColumn("handled_date", handled_day(F.col("handled_at")))
+    lake.overwrite_partitions(rows, out.path("history"), ("handled_date",))
+
+
 def _by_receipt_day(df: DataFrame, ts_column: str = "received_at") -> DataFrame:
     return df.withColumn("received_date", handled_day(F.col(ts_column)))
 
@@ -63,8 +69,7 @@ def handle_alerts(envelopes: DataFrame, subscriptions: DataFrame, out: AlertTabl
     batches = _by_receipt_day(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = alert_ops.parse_alerts(batches)
-        history = alert_ops.history(parsed).withColumn("handled_date", handled_day(F.col("handled_at")))
-        lake.overwrite_partitions(history, out.path("history"), ("handled_date",))
+        store_history(alert_ops.history(parsed), out)
 
         day_of = batches.select("batch_id", "received_date")
         rejects = alert_ops.rejected_alerts(batches).join(day_of, "batch_id")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,17 +45,18 @@ SILVER_COLUMNS = (
     "pipeline_version",
 )
 
-ISSUE_PARTITIONS = ("event_date", "ingest_date", "source_system")
+ISSUE_PARTITIONS = ("event_date", "ingest_date", "system_part")
 ISSUE_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
+        T.StructField("source_system", T.StringType()),
         T.StructField("rule_id", T.StringType()),
         T.StructField("severity", T.StringType()),
         T.StructField("description", T.StringType()),
         T.StructField("detected_at", T.TimestampType()),
         T.StructField("event_date", T.DateType()),
         T.StructField("ingest_date", T.DateType()),
-        T.StructField("source_system", T.StringType()),
+        T.StructField("system_part", T.StringType()),
     ]
 )
 ISSUE_COLUMNS = (
@@ -155,13 +156,21 @@ def read_overwritten_silver(spark: SparkSession, path: str) -> DataFrame:
 # -- issues -------------------------------------------------------------------
 
 
+def system_part(system: Column) -> Column:
+    """Partition value for a system name that keeps '' apart from NULL (a prefixed copy)."""
+    return F.concat(F.lit("s-"), system)
+
+
 def store_issues(issues: DataFrame, path: str) -> None:
     """Persist issue rows partitioned by event day (NULL day is its own partition).
 
     Ingest day and system are sub-partitions, so a re-run replaces only the
-    issues of its own ingest day (and system, for a filtered run).
+    issues of its own ingest day (and system, for a filtered run).  The system
+    partition holds a prefixed copy of the name, so '' and NULL stay distinct
+    and the stored rows read back unchanged.
     """
-    overwrite_partitions(issues.select(*[f.name for f in ISSUE_SCHEMA.fields]), path, ISSUE_PARTITIONS)
+    rows = issues.withColumn("system_part", system_part(F.col("source_system")))
+    overwrite_partitions(rows.select(*[f.name for f in ISSUE_SCHEMA.fields]), path, ISSUE_PARTITIONS)
 
 
 def read_issues(spark: SparkSession, path: str) -> DataFrame:

@@ -140,3 +140,17 @@ def test_bad_dates_fail_before_any_write(landed, workdir, bad):
 def test_day_without_lines_fails(landed, workdir):
     with pytest.raises(ValueError, match="no landed lines"):
         ingest.daily_ingest(landed, "2024-01-20", LakePaths(workdir))
+
+
+def test_issue_store_reads_back_unchanged(spark, workdir):
+    from ledgerlens.operators import rules
+
+    df = spark.createDataFrame(
+        [(D1, "a", "", None, None), (D1, None, None, -1.0, None), (D2, "b", "crm", -2.0, None)],
+        "ingest_date date, event_id string, source_system string, metric_value double, event_ts timestamp",
+    )
+    issues = rules.find_issues(clean.stamp_lineage(df, "2024-01-17T00:00:00Z"), None, "2024-01-17T00:00:00Z")
+    lake.store_issues(issues, workdir)
+    stored = lake.read_issues(spark, workdir)
+    assert stored.exceptAll(issues).count() == 0 and issues.exceptAll(stored).count() == 0
+    assert stored.where(F.col("source_system") == "").count() == 2
