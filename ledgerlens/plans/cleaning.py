@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import clean as clean_ops
+from ledgerlens.operators import landing
 from ledgerlens.operators import reports
 from ledgerlens.plans import tables
 from ledgerlens.sources import raw
@@ -96,3 +97,13 @@ def late_arrivals(spark: SparkSession, data_dir: str, run_ts: datetime | str | N
     """Cleaned events that landed in a folder day other than their event day."""
     return reports.late_arrivals(clean_events(spark, data_dir, run_ts))
 
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-for-byte re-deliveries of landed lines, per landing day and delay."""
+    return landing.repeated_lines(tables.lines(spark, data_dir))
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events re-reported in another version, per ingest day and system."""
+    return landing.report_revisions(tables.records(spark, data_dir))
