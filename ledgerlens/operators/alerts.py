@@ -131,8 +131,11 @@ def _with_staged_records(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("_staged", F.transform(F.col("records"), _staged))
 
 
-def unpack(envelopes: DataFrame) -> DataFrame:
-    """One row per delivered record, with its 0-based position, check result and parsed message."""
+def unpack(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per delivered record, with its 0-based position, check result and parsed message.
+
+    ``carry`` names batch columns to keep on every record row.
+    """
     # The outer form keeps Catalyst from inferring a non-empty-array filter
     # below the explode, which would re-run the parse; batches without records
     # give one all-NULL row, dropped right after.
@@ -142,6 +145,7 @@ def unpack(envelopes: DataFrame) -> DataFrame:
             "batch_id",
             "received_at",
             F.coalesce(F.col("environment"), F.lit(DEFAULT_ENVIRONMENT)).alias("environment"),
+            *carry,
             F.posexplode_outer("_staged").alias("record_index", "s"),
         )
         .where(F.col("record_index").isNotNull())
@@ -156,6 +160,7 @@ def unpack(envelopes: DataFrame) -> DataFrame:
         staged["published_at"].alias("published_at"),
         _reason(staged).alias("reason"),
         _doc(staged).alias("doc"),
+        *carry,
     )
 
 
@@ -178,14 +183,14 @@ def parse_alerts(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def rejected_alerts(envelopes: DataFrame) -> DataFrame:
+def rejected_alerts(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Records that cannot be handled, with the first failing check and any missing keys."""
-    records = unpack(envelopes).where(F.col("reason").isNotNull())
+    records = unpack(envelopes, carry).where(F.col("reason").isNotNull())
     missing = F.when(F.col("reason") == REJECT_MISSING_KEYS, _missing_keys(F.col("doc")))
-    return records.select("batch_id", "record_index", "message_id", "reason", missing.alias("missing"))
+    return records.select("batch_id", "record_index", "message_id", "reason", missing.alias("missing"), *carry)
 
 
-def tally(envelopes: DataFrame) -> DataFrame:
+def tally(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per delivery batch: records processed and records failed, without exploding or shuffling."""
     staged = F.col("_staged")
     processed = F.size(F.filter(staged, lambda s: _reason(s).isNull()))
@@ -195,6 +200,7 @@ def tally(envelopes: DataFrame) -> DataFrame:
         "batch_id",
         F.when(has_records, processed).otherwise(F.lit(0)).cast("bigint").alias("processed"),
         F.when(has_records, total - processed).otherwise(F.lit(0)).cast("bigint").alias("errors"),
+        *carry,
     )
 
 

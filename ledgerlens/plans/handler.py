@@ -71,10 +71,9 @@ def handle_alerts(envelopes: DataFrame, subscriptions: DataFrame, out: AlertTabl
         parsed = alert_ops.parse_alerts(batches)
         store_history(alert_ops.history(parsed), out)
 
-        day_of = batches.select("batch_id", "received_date")
-        rejects = alert_ops.rejected_alerts(batches).join(day_of, "batch_id")
+        rejects = alert_ops.rejected_alerts(batches, carry=("received_date",))
         lake.overwrite_partitions(rejects, out.path("rejects"), ("received_date",))
-        tallies = alert_ops.tally(batches).join(day_of, "batch_id")
+        tallies = alert_ops.tally(batches, carry=("received_date",))
         lake.overwrite_partitions(tallies, out.path("tally"), ("received_date",))
 
         points = alert_ops.metric_points(parsed).withColumn("received_date", handled_day(F.col("ts")))

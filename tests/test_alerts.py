@@ -131,3 +131,20 @@ def test_route_by_environment_and_filter(spark, batches):
     )
     got = sorted((r.batch_id, r.record_index, r.subscription_id) for r in alerts.route(alerts.parse_alerts(batches), subs).collect())
     assert got == [(1, 0, "s1"), (1, 0, "s4"), (1, 2, "s1"), (1, 2, "s4"), (6, 0, "s3"), (6, 1, "s3")]
+
+
+def test_handler_job_is_idempotent(spark, batches, workdir):
+    from ledgerlens.plans.handler import AlertTables, handle_alerts
+
+    subs = spark.createDataFrame([("s1", "prod", "email", "a", None), ("s3", "dev", "email", "c", ["CRITICAL"])], SUBS)
+    out = AlertTables(workdir)
+    handle_alerts(batches, subs, out)
+    names = ("rejects", "tally", "metric_points", "chat_payloads", "deliveries")
+
+    def sizes():
+        return [out.read_history(spark).count()] + [spark.read.parquet(out.path(n)).count() for n in names]
+
+    first = sizes()
+    assert first == [4, 7, 6, 4, 4, 4]
+    handle_alerts(batches, subs, out)
+    assert sizes() == first
