@@ -113,7 +113,14 @@ def ingest_days(
         try:
             issues = rule_ops.find_issues(cleaned, rules, run_ts)
             lake.merge_silver(cleaned, paths.silver)
-            lake.store_issues(issues, paths.issues)
+            kept = None
+            if source_system and source_system != clean_ops.ALL_SYSTEMS:
+                other = ~F.coalesce(
+                    clean_ops.normalize_name(F.col("source_system")) == clean_ops.normalize_name(F.lit(source_system)),
+                    F.lit(False),
+                )
+                kept = lake.stored_issues(lines.sparkSession, paths.issues, days, other)
+            lake.store_issues(issues, paths.issues, kept)
             lake.store_quarantine(
                 classified.where(F.col("kind") == raw.MALFORMED).select(*raw.QUARANTINE_COLUMNS),
                 paths.quarantine,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,7 @@ SILVER_COLUMNS = (
     "pipeline_version",
 )
 
-ISSUE_PARTITIONS = ("event_date", "ingest_date", "system_part")
+ISSUE_PARTITIONS = ("event_date", "ingest_date")
 ISSUE_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -56,7 +57,6 @@ ISSUE_SCHEMA = T.StructType(
         T.StructField("detected_at", T.TimestampType()),
         T.StructField("event_date", T.DateType()),
         T.StructField("ingest_date", T.DateType()),
-        T.StructField("system_part", T.StringType()),
     ]
 )
 ISSUE_COLUMNS = (
@@ -156,23 +156,30 @@ def read_overwritten_silver(spark: SparkSession, path: str) -> DataFrame:
 # -- issues -------------------------------------------------------------------
 
 
-def system_part(system: Column) -> Column:
-    """Partition value for a system name that keeps '' apart from NULL (a prefixed copy)."""
-    return F.concat(F.lit("s-"), system)
+def store_issues(issues: DataFrame, path: str, kept: DataFrame | None = None) -> None:
+    """Persist issue rows partitioned by event day (a NULL day is its own partition).
 
-
-def store_issues(issues: DataFrame, path: str) -> None:
-    """Persist issue rows partitioned by event day (NULL day is its own partition).
-
-    Ingest day and system are sub-partitions, so a re-run replaces only the
-    issues of its own ingest day (and system, for a filtered run).  The system
-    partition holds a prefixed copy of the name, so '' and NULL stay distinct
-    and the stored rows read back unchanged.
+    The ingest day is a sub-partition, so a run replaces only the issues of its
+    own ingest day(s).  A run restricted to one system passes ``kept``: the
+    stored issues of its days that belong to other systems, which are written
+    back beside the new rows.  The system stays an ordinary column, so '' and
+    NULL names read back unchanged.
     """
-    rows = issues.withColumn("system_part", system_part(F.col("source_system")))
+    rows = issues if kept is None else issues.unionByName(kept)
     overwrite_partitions(rows.select(*[f.name for f in ISSUE_SCHEMA.fields]), path, ISSUE_PARTITIONS)
 
 
+def stored_issues(spark: SparkSession, path: str, days, keep: Column) -> DataFrame | None:
+    """Stored issues of ``days`` matching ``keep``, or None while the table does not exist."""
+    try:
+        stored = read_issues(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return stored.where(F.col("ingest_date").isin(list(days)) & keep)
+
+
 def read_issues(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, ISSUE_SCHEMA).select(*ISSUE_COLUMNS)
 

@@ -154,3 +154,12 @@ def test_issue_store_reads_back_unchanged(spark, workdir):
     stored = lake.read_issues(spark, workdir)
     assert stored.exceptAll(issues).count() == 0 and issues.exceptAll(stored).count() == 0
     assert stored.where(F.col("source_system") == "").count() == 2
+
+
+def test_system_rerun_keeps_other_systems_issues(spark, landed, workdir):
+    paths = LakePaths(workdir)
+    ingest.backfill_days(landed, "2024-01-15", "2024-01-16", paths, run_ts="2024-01-17T00:00:00Z")
+    before = sorted((r.ingest_date, r.event_id, r.rule_id) for r in lake.read_issues(spark, paths.issues).collect())
+    ingest.daily_ingest(landed, "2024-01-16", paths, source_system="crm", run_ts="2024-01-18T00:00:00Z")
+    after = sorted((r.ingest_date, r.event_id, r.rule_id) for r in lake.read_issues(spark, paths.issues).collect())
+    assert after == before and (D2, "e", "VAL_003") in after
