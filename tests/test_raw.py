@@ -130,3 +130,22 @@ def test_records_plan_parses_once(spark, small_dir):
     assert "- Filter" not in plan
     assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reads_landed_day_folders(spark, workdir):
+    # Made-up JSON-lines files in two day folders; only the chosen day is read.
+    import os
+
+    root = workdir.removeprefix("file:")
+    for day, rows in {"2024-01-15": ['{"event_id": "a"}', "{broken", ""], "2024-01-16": ['{"event_id": "b"}']}.items():
+        os.makedirs(f"{root}/event_date={day}", exist_ok=True)
+        with open(f"{root}/event_date={day}/ingest-000.jsonl", "w", encoding="utf-8") as handle:
+            handle.write("\n".join(rows) + "\n")
+    lines = raw.read_landed_files(spark, root, ["2024-01-15"])
+    kinds = sorted((r.ingest_date.isoformat(), r.file_name, r.kind) for r in raw.classify(lines).collect())
+    assert kinds == [
+        ("2024-01-15", "event_date=2024-01-15/ingest-000.jsonl", "blank"),
+        ("2024-01-15", "event_date=2024-01-15/ingest-000.jsonl", "malformed"),
+        ("2024-01-15", "event_date=2024-01-15/ingest-000.jsonl", "record"),
+    ]
+    assert [r.event_id for r in raw.records(lines).collect()] == ["a"]
