@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.exact import rounded_mean, to_units
+from ledgerlens.functions.exact import SUM_SCALE, rounded_mean, to_units
 from ledgerlens.functions.json_values import is_blank
 from ledgerlens.operators.clean import normalize_name
 
@@ -70,7 +70,7 @@ def report_revisions(records: DataFrame, scale: int = 2) -> DataFrame:
     revised = ~(
         F.col("first.ts").eqNullSafe(F.col("last.ts")) & F.col("first.value").eqNullSafe(F.col("last.value"))
     )
-    change = F.abs(to_units(F.col("last.value"), scale) - to_units(F.col("first.value"), scale))
+    change = F.abs(to_units(F.col("last.value"), SUM_SCALE) - to_units(F.col("first.value"), SUM_SCALE))
     flagged = events.withColumns({"_revised": revised, "_change": F.when(revised, change)})
     per_system = flagged.groupBy("ingest_date", "source_system").agg(
         F.count(F.lit(1)).alias("events"),
@@ -83,5 +83,5 @@ def report_revisions(records: DataFrame, scale: int = 2) -> DataFrame:
         "source_system",
         "events",
         "revised_events",
-        rounded_mean(F.col("_change_sum"), F.col("_change_count"), scale).alias("avg_abs_change"),
+        rounded_mean(F.col("_change_sum"), F.col("_change_count"), scale, SUM_SCALE).alias("avg_abs_change"),
     )

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.exact import rounded_mean, rounded_percent, to_units
+from ledgerlens.functions.exact import SUM_SCALE, rounded_mean, rounded_percent, to_units
 from ledgerlens.operators.clean import normalize_name
 
 OUTLIER_LIMIT = 1_000_000
@@ -50,7 +50,7 @@ def _value_stats(silver: DataFrame, scale: int, with_health: bool) -> DataFrame:
     value = F.col("metric_value")
     aggs = [
         F.count(F.lit(1)).alias("record_count"),
-        F.sum(to_units(value, scale)).alias("_unit_sum"),
+        F.sum(to_units(value, SUM_SCALE)).alias("_unit_sum"),
         F.count(value).alias("_value_count"),
     ]
     if with_health:
@@ -61,7 +61,9 @@ def _value_stats(silver: DataFrame, scale: int, with_health: bool) -> DataFrame:
             F.count_if(value > OUTLIER_LIMIT).alias("outlier_count"),
         ]
     stats = silver.groupBy("source_system", "event_date").agg(*aggs)
-    return stats.withColumn("avg_value", rounded_mean(F.col("_unit_sum"), F.col("_value_count"), scale))
+    return stats.withColumn(
+        "avg_value", rounded_mean(F.col("_unit_sum"), F.col("_value_count"), scale, SUM_SCALE)
+    )
 
 
 def daily_averages(silver: DataFrame, day: date | str | None = None, scale: int = 2) -> DataFrame:

@@ -85,6 +85,7 @@ def test_half_cent_averages_round_away_from_zero(spark):
     df = spark.createDataFrame(rows, STATS)
     got = {r.source_system: (r.avg_value, r.record_count) for r in reports.daily_averages(df).collect()}
     assert got["p"] == (0.02, 2) and got["n"] == (-0.02, 2) and got["z"] == (None, 2)
+    assert got["m"] == (1.0, 2)
 
 
 def test_divergence_boundaries(spark):
