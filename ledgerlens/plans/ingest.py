@@ -103,7 +103,12 @@ def ingest_days(
     selected = raw.select_days(lines, days)
     _require_days_present(selected, days)
 
-    classified = raw.classify(selected).persist(StorageLevel.MEMORY_AND_DISK)
+    # Persist the parse once; the line text is only needed again for quarantined lines.
+    classified = (
+        raw.classify(selected)
+        .withColumn("line", F.when(F.col("kind") == raw.MALFORMED, F.col("line")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         records = raw.with_typed_fields(classified.where(F.col("kind") == raw.RECORD)).select(
             *raw.RECORD_COLUMNS

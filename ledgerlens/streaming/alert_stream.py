@@ -129,25 +129,28 @@ def _alarm_batch(out: StreamTables):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = alert_ops.metric_points(alert_ops.parse_alerts(batch))
-        partial = alarms.alarm_windows(points).select(
-            "window_start",
-            "window_end",
-            "points",
-            "issues_sum",
-            utc_date(F.col("window_start")).alias("window_date"),
-            F.lit(batch_id).cast("bigint").alias("micro_batch"),
+        partial = (
+            alarms.alarm_windows(points)
+            .select(
+                "window_start",
+                "window_end",
+                "points",
+                "issues_sum",
+                utc_date(F.col("window_start")).alias("window_date"),
+                F.lit(batch_id).cast("bigint").alias("micro_batch"),
+            )
+            .persist()
         )
-        lake.overwrite_partitions(partial, out.path("partials"), ("micro_batch",))
-        touched = [
-            r.window_date
-            for r in lake.read_partitioned(spark, out.path("partials"), PARTIAL_SCHEMA)
-            .where(F.col("micro_batch") == batch_id)
-            .select("window_date")
-            .distinct()
-            .collect()
-        ]
-        if not touched:
-            return
+        try:
+            touched = [r.window_date for r in partial.select("window_date").distinct().collect()]
+            if not touched:
+                return
+            # Partials are partitioned by window day, then micro-batch: a replayed
+            # micro-batch overwrites exactly its own partials, and the totals of
+            # the touched days read only those days' folders.
+            lake.overwrite_partitions(partial, out.path("partials"), ("window_date", "micro_batch"))
+        finally:
+            partial.unpersist()
         all_partials = lake.read_partitioned(spark, out.path("partials"), PARTIAL_SCHEMA).where(
             F.col("window_date").isin(touched)
         )
