@@ -6,7 +6,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import alerts as alert_ops
 from ledgerlens.operators import counts
