@@ -11,6 +11,78 @@ from ledgerlens.plans.handler import AlertTables, handle_alerts, store_history
 from ledgerlens.session import scratch_folder
 
 
+# Reference SQL (DuckDB dialect) for the record checks, over a view named
+# ``alert_envelopes`` (and ``topic_subscriptions`` for routing).  DuckDB's JSON
+# reader accepts NaN/Infinity tokens and trailing commas, so those are rejected
+# explicitly on the message text with its string literals blanked out.
+CHECKED_RECORDS_SQL = r"""
+WITH recs AS (
+    SELECT e.batch_id, e.received_at, coalesce(e.environment, 'dev') AS environment,
+           CAST(i - 1 AS INTEGER) AS record_index, e.records[i] AS rec
+    FROM alert_envelopes e, range(1, coalesce(len(e.records), 0) + 1) AS t(i)
+),
+texts AS (
+    SELECT *, rec.Sns.Message AS msg,
+           regexp_replace(rec.Sns.Message, '"(\\.|[^"\\])*"', '""', 'g') AS bare
+    FROM recs
+),
+checked AS (
+    SELECT *,
+        CASE
+            WHEN rec.Sns IS NULL OR msg IS NULL THEN 'no_message'
+            WHEN NOT json_valid(msg) OR json_type(msg) <> 'OBJECT'
+                 OR regexp_matches(bare, '(NaN|Infinity)') OR regexp_matches(bare, ',\s*[}\]]') THEN 'invalid_json'
+            WHEN NOT (json_exists(msg, '$.event') AND json_exists(msg, '$.execution_date')
+                      AND json_exists(msg, '$.source_system') AND json_exists(msg, '$.issues_count')
+                      AND json_exists(msg, '$.severity')) THEN 'missing_keys'
+            WHEN json_type(msg, '$.issues_count') NOT IN ('BIGINT', 'UBIGINT')
+                 OR TRY_CAST(json_extract_string(msg, '$.issues_count') AS BIGINT) IS NULL THEN 'bad_count'
+        END AS reason
+    FROM texts
+),
+accepted AS (
+    SELECT batch_id, record_index, environment, rec.Sns.MessageId AS message_id,
+           CASE json_type(msg, '$.execution_date') WHEN 'VARCHAR' THEN json_extract_string(msg, '$.execution_date')
+                WHEN 'NULL' THEN NULL ELSE CAST(json_extract(msg, '$.execution_date') AS VARCHAR) END AS execution_date,
+           CASE json_type(msg, '$.severity') WHEN 'VARCHAR' THEN json_extract_string(msg, '$.severity')
+                WHEN 'NULL' THEN NULL ELSE CAST(json_extract(msg, '$.severity') AS VARCHAR) END AS severity,
+           CAST(json_extract_string(msg, '$.issues_count') AS BIGINT) AS issues_count
+    FROM checked WHERE reason IS NULL
+)
+"""
+
+BATCH_TALLY_SQL = CHECKED_RECORDS_SQL + """
+SELECT e.batch_id,
+       CAST(count(c.record_index) FILTER (WHERE c.reason IS NULL) AS BIGINT) AS processed,
+       CAST(count(c.record_index) FILTER (WHERE c.reason IS NOT NULL) AS BIGINT) AS errors
+FROM alert_envelopes e LEFT JOIN checked c ON c.batch_id = e.batch_id
+GROUP BY e.batch_id
+"""
+
+REJECTED_RECORDS_SQL = CHECKED_RECORDS_SQL + """
+SELECT batch_id, record_index, rec.Sns.MessageId AS message_id, reason,
+       CASE WHEN reason = 'missing_keys' THEN
+           list_filter(['event', 'execution_date', 'source_system', 'issues_count', 'severity'],
+                       lambda k: NOT json_exists(msg, '$.' || k)) END AS missing
+FROM checked WHERE reason IS NOT NULL
+"""
+
+ALERT_SUMMARY_SQL = CHECKED_RECORDS_SQL + """
+SELECT environment, execution_date, severity,
+       CAST(count(*) AS BIGINT) AS alerts,
+       CAST(count(DISTINCT message_id) AS BIGINT) AS distinct_messages,
+       CAST(sum(issues_count) AS BIGINT) AS issues
+FROM accepted
+GROUP BY environment, execution_date, severity
+"""
+
+ALERT_DELIVERIES_SQL = CHECKED_RECORDS_SQL + """
+SELECT a.batch_id, a.record_index, s.subscription_id, s.protocol, s.endpoint, a.severity
+FROM accepted a JOIN topic_subscriptions s ON s.environment = a.environment
+WHERE s.severity_filter IS NULL OR len(s.severity_filter) = 0
+   OR coalesce(list_contains(s.severity_filter, a.severity), false)
+"""
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.parse_alerts(tables.envelopes(spark, data_dir))
 
