@@ -36,7 +36,11 @@ _ISO_INSTANT = (
 )
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
-_JSON_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+# An integer literal is stored as an integer type, or as DECIMAL(p,0) with
+# p >= 19 when it does not fit in 64 bits.  A literal with a zero fraction
+# (12.0) is stored as DECIMAL(p,0) too, but with fewer digits, so it is not an
+# integer here (only one at or beyond 10^18 written with ".0" would be).
+_JSON_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[2-3][0-9]),0\))$"
 
 
 def is_blank(text: Column) -> Column:
