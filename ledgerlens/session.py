@@ -43,7 +43,11 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     folder = tempfile.mkdtemp(prefix="ledgerlens-")
     spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only get the setting.
+        pass
     return folder
 
 

@@ -73,10 +73,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     splits.  Such a scan is small by construction, so one round-robin exchange
     buys full parallelism; a scan with enough splits is left untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_lines(spark: SparkSession, path: str, days: Iterable[date | str] | None = None) -> DataFrame:
