@@ -35,19 +35,23 @@ def instant_literal(value: datetime | str | None) -> Column:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a local
-    session, as in tests) is a fresh private folder created and registered.
+    Read from ``spark.checkpoint.dir`` (or the checkpoint folder already set on
+    the SparkContext); only when the session has neither (a local session, as in
+    tests) is a fresh private folder created and set as the checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     try:
-        spark.sparkContext.setCheckpointDir(folder)
+        context = spark.sparkContext
     except Exception:
-        # Sessions without a local SparkContext (Spark Connect) only get the setting.
-        pass
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
+    if current:
+        return current.rstrip("/")
+    folder = tempfile.mkdtemp(prefix="ledgerlens-")
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 
