@@ -23,12 +23,15 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     days after the first landing that was.  Columns ``ingest_date,
     days_after_first, repeated_lines``.
     """
+    # Texts are compared by their SHA-256 digest (32 bytes), so the shuffle
+    # carries a fixed-size key instead of the whole line.
     per_day = (
         lines.where(~is_blank(F.col("line")))
-        .groupBy("line", "ingest_date")
+        .withColumn("_text", F.unhex(F.sha2(F.col("line"), 256)))
+        .groupBy("_text", "ingest_date")
         .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
     )
-    by_text = Window.partitionBy("line").orderBy("first_seq")
+    by_text = Window.partitionBy("_text").orderBy("first_seq")
     ranked = per_day.withColumns(
         {
             "_first_day": F.first("ingest_date").over(by_text),
