@@ -11,7 +11,7 @@ from ledgerlens.plans.handler import AlertTables, handle_alerts, store_history
 from ledgerlens.session import scratch_folder
 
 
-# Reference SQL (DuckDB dialect) for the record checks, over a view named
+# SQL stating the expected result (DuckDB dialect) of the record checks, over a view named
 # ``alert_envelopes`` (and ``topic_subscriptions`` for routing).  DuckDB's JSON
 # reader accepts NaN/Infinity tokens and trailing commas, so those are rejected
 # explicitly on the message text with its string literals blanked out.

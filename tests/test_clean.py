@@ -1,4 +1,4 @@
-"""Cleaning chain: the reference's unit cases plus ties, NULL ids and per-system keys."""
+"""Cleaning chain: basic cases plus ties, NULL ids and per-system keys."""
 
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""Silver storage: idempotent merges, late rows, reference overwrite, catalog and the daily job."""
+"""Silver storage: idempotent merges, late rows, legacy overwrite, catalog and the daily job."""
 
 from datetime import date
 
@@ -56,7 +56,7 @@ def test_merge_keeps_late_rows_and_reruns_are_idempotent(spark, landed, workdir)
     assert silver_keys(lake.read_silver(spark, paths.silver)) == first
 
 
-def test_reference_overwrite_loses_rows_to_late_data(spark, landed, workdir):
+def test_legacy_overwrite_loses_rows_to_late_data(spark, landed, workdir):
     lake.overwrite_silver(cleaned(landed, [D1]), workdir)
     lake.overwrite_silver(cleaned(landed, [D2]), workdir)
     step_by_step = silver_keys(lake.read_overwritten_silver(spark, workdir))

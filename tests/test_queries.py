@@ -12,7 +12,7 @@ RUN = "2025-03-03T00:00:00Z"
 
 
 @pytest.fixture(scope="module")
-def reference(small_dir):
+def expected_chain(small_dir):
     recs, kinds = brute_force.load_records(f"{small_dir}/raw_metric_lines.parquet")
     return recs, kinds, brute_force.clean(recs)
 
@@ -21,8 +21,8 @@ def utc(ts):
     return ts.astimezone(timezone.utc) if ts else None
 
 
-def test_dedup_latest(spark, small_dir, reference):
-    recs, _, _ = reference
+def test_dedup_latest(spark, small_dir, expected_chain):
+    recs, _, _ = expected_chain
     got = {(r.ingest_date, r.event_id): (r.source_system, r.metric_value, utc(r.event_ts))
            for r in cleaning.dedup_latest(spark, small_dir).collect()}
     exp = {(r["ingest_date"], r["event_id"]): (r["source_system"], r["metric_value"], r["event_ts"])
@@ -30,16 +30,16 @@ def test_dedup_latest(spark, small_dir, reference):
     assert got == exp
 
 
-def test_dedup_keep_null_keys(spark, small_dir, reference):
-    recs, _, _ = reference
+def test_dedup_keep_null_keys(spark, small_dir, expected_chain):
+    recs, _, _ = expected_chain
     got = Counter((r.ingest_date, r.event_id, r.metric_value) for r in cleaning.dedup_keep_null_keys(spark, small_dir).collect())
     kept = brute_force.dedup([r for r in recs if r["event_id"] is not None], lambda r: (r["ingest_date"], r["event_id"]))
     kept += [r for r in recs if r["event_id"] is None]
     assert got == Counter((r["ingest_date"], r["event_id"], r["metric_value"]) for r in kept)
 
 
-def test_issues_and_counts(spark, small_dir, reference):
-    _, kinds, cl = reference
+def test_issues_and_counts(spark, small_dir, expected_chain):
+    _, kinds, cl = expected_chain
     got = Counter((r.ingest_date, r.event_id, r.source_system, r.event_date, r.rule_id)
                   for r in validation.validate_issues(spark, small_dir, RUN).collect())
     assert got == Counter(brute_force.issues(cl))
@@ -59,8 +59,8 @@ def test_issues_and_counts(spark, small_dir, reference):
     assert counts == {k: tuple(v) for k, v in exp.items()}
 
 
-def test_reports(spark, small_dir, reference):
-    _, _, cl = reference
+def test_reports(spark, small_dir, expected_chain):
+    _, _, cl = expected_chain
     health = brute_force.health(cl)
     got = {(r.source_system, r.event_date): (r.record_count, r.avg_value, r.min_value, r.max_value, r.negative_count,
                                              r.outlier_count, r.issues_pct, r.health_status)
@@ -71,8 +71,8 @@ def test_reports(spark, small_dir, reference):
     assert div == brute_force.divergence(health)
 
 
-def test_silver_replays(spark, small_dir, reference):
-    _, _, cl = reference
+def test_silver_replays(spark, small_dir, expected_chain):
+    _, _, cl = expected_chain
     got = Counter((r.ingest_date, r.event_id, r.source_system, r.metric_value, utc(r.event_ts))
                   for r in storage.silver_merge_replay(spark, small_dir, RUN).collect())
     assert got == Counter((c["ingest_date"], c["event_id"], c["source_system"] or None, c["metric_value"], c["event_ts"])

@@ -33,7 +33,7 @@ def test_one_row_can_break_four_rules(spark):
     assert sorted(r.rule_id for r in rules.find_issues(df).collect()) == ["VAL_001", "VAL_002", "VAL_003", "VAL_005"]
 
 
-def test_reference_cases(spark):
+def test_basic_cases(spark):
     neg = clean_rows(spark, [("ev1", "crm", -10.0, utc(2024, 1, 15))])
     assert "VAL_001" in {r.rule_id for r in rules.find_issues(neg).collect()}
     no_id = clean_rows(spark, [(None, "crm", 100.0, utc(2024, 1, 15))])
