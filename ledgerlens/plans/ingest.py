@@ -26,6 +26,7 @@ from ledgerlens.operators import alerts as alert_ops
 from ledgerlens.operators import clean as clean_ops
 from ledgerlens.operators import rules as rule_ops
 from ledgerlens.operators.counts import run_counts_from
+from ledgerlens.session import run_instant
 from ledgerlens.sources import lake
 from ledgerlens.sources import raw
 
@@ -100,6 +101,7 @@ def ingest_days(
     """
     if not days:
         raise ValueError("no ingest day given")
+    run_ts = run_instant(run_ts)
     selected = raw.select_days(lines, days)
     _require_days_present(selected, days)
 
