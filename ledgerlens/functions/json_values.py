@@ -8,6 +8,7 @@ whole-stage code generation and never leaves the executor's JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ STRICT_JSON_OPTIONS = {
 }
 
 # Earliest and latest instant a TIMESTAMP column may hold here, in epoch seconds
-# (0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999999Z).
-MIN_EPOCH_SECONDS = -62135596800
-MAX_EPOCH_SECONDS = 253402300799.999999
+# (0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999999Z), kept as exact decimals.
+MIN_EPOCH_SECONDS = Decimal("-62135596800")
+MAX_EPOCH_SECONDS = Decimal("253402300799.999999")
+MIN_EPOCH_MICROS = -62135596800 * 1_000_000
+MAX_EPOCH_MICROS = 253402300799 * 1_000_000 + 999_999
 
 _DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _DIGITS = r"^[0-9]+$"
@@ -141,13 +144,14 @@ def json_string_array(value: Column, kind: Column) -> Column:
     )
 
 
-def metric_number(value: Column, kind: Column) -> Column:
+def metric_number(value: Column, kind: Column, text: Column | None = None) -> Column:
     """A JSON number as DOUBLE, or a JSON string that is a whole decimal literal.
 
     Text such as ``"12.50"`` becomes 12.5; ``"n/a"``, ``"1.234,56"``,
     ``"12 USD"``, ``""`` and ``"NaN"`` become NULL, as does any other JSON type.
+    ``text`` may be the value's string form, projected once beforehand.
     """
-    text = F.try_variant_get(value, "$", "string")
+    text = F.try_variant_get(value, "$", "string") if text is None else text
     return (
         F.when(is_json_number(kind), F.try_variant_get(value, "$", "double"))
         .when(is_json_string(kind) & text.rlike(_DECIMAL_LITERAL), text.try_cast("double"))
@@ -159,7 +163,7 @@ def _seconds_to_instant(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
-def event_instant(value: Column, kind: Column) -> Column:
+def event_instant(value: Column, kind: Column, text: Column | None = None) -> Column:
     """Interpret a JSON value as a UTC instant, independent of the session time zone.
 
     * a JSON number, or a string of digits only: epoch seconds (fractions kept
@@ -168,19 +172,21 @@ def event_instant(value: Column, kind: Column) -> Column:
       zone meaning UTC;
     * anything else, impossible calendar dates and instants outside years
       1-9999: NULL.
+
+    ``text`` may be the value's string form, projected once beforehand.
     """
-    text = F.try_variant_get(value, "$", "string")
+    text = F.try_variant_get(value, "$", "string") if text is None else text
     numeric_seconds = F.try_variant_get(value, "$", "decimal(38,6)")
     digit_seconds = text.try_cast("decimal(38,6)")
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     parsed = zoned.try_cast("timestamp")
-    parsed_seconds = F.unix_micros(parsed) / F.lit(1_000_000)
+    parsed_micros = F.unix_micros(parsed)
     return (
         F.when(is_json_number(kind), _seconds_to_instant(numeric_seconds))
         .when(is_json_string(kind) & text.rlike(_DIGITS), _seconds_to_instant(digit_seconds))
         .when(
             is_json_string(kind) & text.rlike(_ISO_INSTANT),
-            F.when(parsed_seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), parsed),
+            F.when(parsed_micros.between(F.lit(MIN_EPOCH_MICROS), F.lit(MAX_EPOCH_MICROS)), parsed),
         )
     )
 

@@ -139,24 +139,32 @@ def _kinds(doc: Column, keys) -> list[Column]:
     return [J.json_kind(doc[k]).alias(f"_kind_{k}") for k in keys]
 
 
+_TEXT_KEYS = ("metric_value", "event_ts")
+
+
 def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "doc") -> DataFrame:
     """Add the typed report fields (and extras) of the parsed object ``doc``.
 
-    The JSON type of each value is projected once and reused by every test of
-    it; the kinds are dropped afterwards.
+    The JSON type of each value, and the string form of the values that are
+    tested as text, are projected once and reused by every test; these helper
+    columns are dropped afterwards.
     """
     keys = (*REPORT_KEYS, *(EXTRA_KEYS if with_extras else ()))
     d = F.col(doc)
-    staged = parsed.select("*", *_kinds(d, keys))
+    texts = [F.try_variant_get(d[k], "$", "string").alias(f"_text_{k}") for k in _TEXT_KEYS]
+    staged = parsed.select("*", *_kinds(d, keys), *texts)
 
     def kind(k: str) -> Column:
         return F.col(f"_kind_{k}")
 
+    def text(k: str) -> Column:
+        return F.col(f"_text_{k}")
+
     typed = {
         "event_id": J.text_or_integer(d["event_id"], kind("event_id")),
         "source_system": J.text_or_integer(d["source_system"], kind("source_system")),
-        "metric_value": J.metric_number(d["metric_value"], kind("metric_value")),
-        "event_ts": J.event_instant(d["event_ts"], kind("event_ts")),
+        "metric_value": J.metric_number(d["metric_value"], kind("metric_value"), text("metric_value")),
+        "event_ts": J.event_instant(d["event_ts"], kind("event_ts"), text("event_ts")),
     }
     if with_extras:
         typed.update(
@@ -167,7 +175,8 @@ def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "
                 "schema_version": J.json_bigint(d["schema_version"], kind("schema_version")),
             }
         )
-    return staged.withColumns(typed).drop(*[f"_kind_{k}" for k in keys])
+    helpers = [f"_kind_{k}" for k in keys] + [f"_text_{k}" for k in _TEXT_KEYS]
+    return staged.withColumns(typed).drop(*helpers)
 
 
 def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:

@@ -3,13 +3,14 @@ and deduplication does not depend on input order."""
 
 import json
 import random
-from datetime import date
+from datetime import date, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import brute_force
-from helpers import as_utc, lines_df
+from helpers import lines_df
 from ledgerlens.operators import clean
 from ledgerlens.sources import raw
 
@@ -59,19 +60,21 @@ def expected(line):
         return ("malformed",)
     if not isinstance(obj, dict):
         return ("malformed",)
+    instant = brute_force.ts(obj.get("event_ts"))
+    micros = None if instant is None else (instant - brute_force.EPOCH) // timedelta(microseconds=1)
     return ("record", brute_force.txt(obj.get("event_id")), brute_force.txt(obj.get("source_system")),
-            brute_force.num(obj.get("metric_value")), brute_force.ts(obj.get("event_ts")))
+            brute_force.num(obj.get("metric_value")), micros)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(objects, damage, st.integers(min_value=0, max_value=500)), min_size=20, max_size=60))
 def test_random_lines_parse_like_a_strict_parser(spark, cases):
     lines = [render(o, how, cut) for o, how, cut in cases]
-    df = raw.with_typed_fields(raw.classify(lines_df(spark, lines)))
+    df = raw.with_typed_fields(raw.classify(lines_df(spark, lines))).withColumn("micros", F.unix_micros("event_ts"))
     got = {}
-    for r in df.collect():
+    for r in df.select("seq", "kind", "event_id", "source_system", "metric_value", "micros").collect():
         if r.kind == "record":
-            got[r.seq] = (r.kind, r.event_id, r.source_system, r.metric_value, as_utc(r.event_ts))
+            got[r.seq] = (r.kind, r.event_id, r.source_system, r.metric_value, r.micros)
         else:
             got[r.seq] = (r.kind,)
     assert got == {i + 1: expected(line) for i, line in enumerate(lines)}

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force
 from helpers import as_utc, lines_df, utc
@@ -149,3 +150,13 @@ def test_reads_landed_day_folders(spark, workdir):
         ("2024-01-15", "event_date=2024-01-15/ingest-000.jsonl", "record"),
     ]
     assert [r.event_id for r in raw.records(lines).collect()] == ["a"]
+
+
+def test_instants_at_the_edges_of_the_range(spark):
+    # Made-up times just inside and just outside years 1-9999.
+    stamps = ["253402300799.999999", "253402300800.0", "-62135596800", "-62135596801", '"9999-12-31T23:59:59.999999Z"',
+              '"9999-12-31T23:59:59-01:00"', '"0001-01-01T00:00:00Z"', '"0001-01-01T00:00:00+01:00"']
+    lines = [f'{{"event_id": "{i}", "event_ts": {t}}}' for i, t in enumerate(stamps)]
+    df = raw.records(lines_df(spark, lines)).select("event_id", F.col("event_ts").isNotNull().alias("known"))
+    got = {r.event_id: r.known for r in df.collect()}
+    assert got == {"0": True, "1": False, "2": True, "3": False, "4": True, "5": False, "6": True, "7": False}
