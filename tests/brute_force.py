@@ -1,129 +1,210 @@
-"""Brute-force Python versions of the chain, for comparison with Spark outputs."""
-import json, re, datetime as dt
-from decimal import Decimal, ROUND_HALF_UP
+"""Plain-Python, row-by-row versions of parsing, cleaning, rules and reports.
+
+They follow the written rules directly (Python's json module, Decimal arithmetic)
+and are slow on purpose; tests compare the Spark queries with them.
+"""
+
+import datetime as dt
+import json
+import re
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+
 import pyarrow.parquet as pq
 
-DEC = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
-EPOCH = dt.datetime(1970,1,1,tzinfo=dt.timezone.utc)
-def bad_const(x): raise ValueError(x)
-def txt(v):
-    if isinstance(v, str): return v
-    if isinstance(v, int) and not isinstance(v, bool): return str(v)
+DECIMAL_LITERAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+ISO_INSTANT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+RULES = [
+    ("VAL_001", lambda c: c["metric_value"] is not None and c["metric_value"] < 0),
+    ("VAL_002", lambda c: c["event_id"] is None),
+    ("VAL_003", lambda c: c["source_system"] is None or c["source_system"] == ""),
+    ("VAL_004", lambda c: c["metric_value"] is not None and c["metric_value"] > 1000000),
+    ("VAL_005", lambda c: c["event_ts"] is None),
+]
+
+
+def bad_const(token):
+    """Reject NaN and Infinity tokens, which strict JSON does not have."""
+    raise ValueError(token)
+
+
+def txt(value):
+    """String content, or an integer's digits; anything else is None."""
+    if isinstance(value, str):
+        return value
+    if isinstance(value, int) and not isinstance(value, bool):
+        return str(value)
     return None
-def num(v):
-    if isinstance(v, bool): return None
-    if isinstance(v, (int, float)): return float(v)
-    if isinstance(v, str) and DEC.match(v): return float(v)
+
+
+def num(value):
+    """A JSON number, or a string that is a whole decimal literal, as float."""
+    if isinstance(value, bool):
+        return None
+    if isinstance(value, (int, float)):
+        return float(value)
+    if isinstance(value, str) and DECIMAL_LITERAL.match(value):
+        return float(value)
     return None
-def ts(v):
-    secs = None
-    if isinstance(v, bool): return None
-    if isinstance(v, (int,float)): secs = Decimal(str(v))
-    elif isinstance(v, str) and re.fullmatch(r"[0-9]+", v): secs = Decimal(v)
-    elif isinstance(v, str):
-        if not ISO.match(v): return None
+
+
+def ts(value):
+    """Epoch seconds (number or digit string) or an ISO instant, as an aware UTC datetime."""
+    if isinstance(value, bool):
+        return None
+    if isinstance(value, (int, float)):
+        seconds = Decimal(str(value))
+    elif isinstance(value, str) and re.fullmatch(r"[0-9]+", value):
+        seconds = Decimal(value)
+    elif isinstance(value, str) and ISO_INSTANT.match(value):
+        text = value.replace(" ", "T", 1)
+        if text.endswith("Z"):
+            text = text[:-1] + "+00:00"
+        try:
+            parsed = dt.datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        if parsed.tzinfo is None:
+            parsed = parsed.replace(tzinfo=dt.timezone.utc)
         try:
-            s = v.replace(" ", "T", 1)
-            if s.endswith("Z"): s = s[:-1] + "+00:00"
-            d = dt.datetime.fromisoformat(s)
-            if d.tzinfo is None: d = d.replace(tzinfo=dt.timezone.utc)
-            return d.astimezone(dt.timezone.utc)
-        except Exception: return None
-    if secs is None: return None
-    try: return EPOCH + dt.timedelta(microseconds=int((secs*1000000).to_integral_value()))
-    except OverflowError: return None
+            return parsed.astimezone(dt.timezone.utc)
+        except OverflowError:
+            return None
+    else:
+        return None
+    try:
+        return EPOCH + dt.timedelta(microseconds=int((seconds * 1000000).to_integral_value()))
+    except OverflowError:
+        return None
+
+
+def classify(line):
+    """('record', obj), ('blank', None) or ('malformed', None)."""
+    if line.strip() == "":
+        return "blank", None
+    try:
+        obj = json.loads(line, parse_constant=bad_const)
+    except ValueError:
+        return "malformed", None
+    return ("record", obj) if isinstance(obj, dict) else ("malformed", None)
+
 
 def load_records(path):
-    t = pq.read_table(path).to_pylist()
-    recs, kinds = [], []
-    for r in t:
-        line = r["line"]
-        kind = "malformed"; obj = None
-        if line.strip() == "": kind = "blank"
-        else:
-            try:
-                obj = json.loads(line, parse_constant=bad_const)
-                if isinstance(obj, dict): kind = "record"
-                else: obj = None
-            except Exception: pass
-        kinds.append((r["seq"], r["ingest_date"], kind))
+    """Typed records and the kind of every line of a landed-lines Parquet file."""
+    records, kinds = [], []
+    for row in pq.read_table(path).to_pylist():
+        kind, obj = classify(row["line"])
+        kinds.append((row["seq"], row["ingest_date"], kind))
         if obj is not None:
-            recs.append(dict(seq=r["seq"], ingest_date=r["ingest_date"], file_name=r["file_name"],
-                event_id=txt(obj.get("event_id")), source_system=txt(obj.get("source_system")),
-                metric_value=num(obj.get("metric_value")), event_ts=ts(obj.get("event_ts"))))
-    return recs, kinds
+            records.append(
+                {
+                    "seq": row["seq"],
+                    "ingest_date": row["ingest_date"],
+                    "file_name": row["file_name"],
+                    "event_id": txt(obj.get("event_id")),
+                    "source_system": txt(obj.get("source_system")),
+                    "metric_value": num(obj.get("metric_value")),
+                    "event_ts": ts(obj.get("event_ts")),
+                }
+            )
+    return records, kinds
+
+
+def norm(name):
+    return None if name is None else name.strip(" ").lower()
+
 
-def norm(s): return None if s is None else s.strip(" ").lower()
+def cp_key(text):
+    """Code-point order."""
+    return [ord(c) for c in text]
 
-def order_key(r):
-    t = r["event_ts"]; v = r["metric_value"]; s = r["source_system"]
-    return ((t is None), -(t.timestamp()) if t else 0, (v is None), -(v) if v is not None else 0,
-            (s is None), s.encode("utf-16-be") if False else (s or ""), r["seq"])
 
-def cp_key(s):  # code point order
-    return [ord(c) for c in s]
+def survivor_key(r):
+    """Smallest for the version to keep: latest time, then largest value, then system, then offset."""
+    t, v, s = r["event_ts"], r["metric_value"], r["source_system"]
+    return (
+        t is None,
+        -((t - EPOCH) // dt.timedelta(microseconds=1)) if t else 0,
+        v is None,
+        -v if v is not None else 0,
+        s is None,
+        cp_key(s) if s is not None else [],
+        r["seq"],
+    )
 
-def order_key2(r):
-    t = r["event_ts"]; v = r["metric_value"]; s = r["source_system"]
-    return ((t is None), -(int((t - EPOCH)/dt.timedelta(microseconds=1))) if t else 0, (v is None), -(v) if v is not None else 0,
-            (s is None), cp_key(s) if s is not None else [], r["seq"])
 
-def dedup(recs, keyf):
+def dedup(records, key):
     groups = defaultdict(list)
-    for r in recs: groups[keyf(r)].append(r)
-    return [min(g, key=order_key2) for g in groups.values()]
+    for r in records:
+        groups[key(r)].append(r)
+    return [min(group, key=survivor_key) for group in groups.values()]
 
-def clean(recs):
+
+def clean(records):
     out = []
-    for r in dedup(recs, lambda r: (r["ingest_date"], r["event_id"])):
-        c = dict(r); c["source_system"] = norm(r["source_system"])
+    for r in dedup(records, lambda r: (r["ingest_date"], r["event_id"])):
+        c = dict(r)
+        c["source_system"] = norm(r["source_system"])
         c["event_date"] = c["event_ts"].date() if c["event_ts"] else None
         out.append(c)
     return out
 
-RULES = [("VAL_001", lambda c: c["metric_value"] is not None and c["metric_value"] < 0),
-         ("VAL_002", lambda c: c["event_id"] is None),
-         ("VAL_003", lambda c: c["source_system"] is None or c["source_system"] == ""),
-         ("VAL_004", lambda c: c["metric_value"] is not None and c["metric_value"] > 1000000),
-         ("VAL_005", lambda c: c["event_ts"] is None)]
 
-def issues(cl):
-    return [(c["ingest_date"], c["event_id"], c["source_system"], c["event_date"], rid) for c in cl for rid, f in RULES if f(c)]
+def issues(cleaned):
+    return [
+        (c["ingest_date"], c["event_id"], c["source_system"], c["event_date"], rule_id)
+        for c in cleaned
+        for rule_id, broken in RULES
+        if broken(c)
+    ]
+
+
+def r2(value):
+    """Round a Decimal to two places, half away from zero, as a float."""
+    magnitude = abs(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return float(magnitude) if value >= 0 else -float(magnitude)
 
-def r2(x):  # exact half-away rounding of a Decimal to 2 places
-    return float(x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if x >= 0 else -float((-x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
-def health(cl):
-    g = defaultdict(list)
-    for c in cl:
-        if c["event_date"] is None: continue
-        s = c["source_system"] or None
-        g[(s, c["event_date"])].append(c["metric_value"])
+def health(cleaned):
+    groups = defaultdict(list)
+    for c in cleaned:
+        if c["event_date"] is not None:
+            groups[(c["source_system"] or None, c["event_date"])].append(c["metric_value"])
     out = {}
-    for k, vals in g.items():
-        nn = [v for v in vals if v is not None]
-        avg = r2(sum(Decimal(str(v)) for v in nn) / len(nn)) if nn else None
-        neg = sum(1 for v in nn if v < 0); outl = sum(1 for v in nn if v > 1e6)
-        n = len(vals)
-        pct = r2(Decimal(100*neg)/n)
-        st = "OK" if neg == 0 else ("WARNING" if 100*neg < 5*n else "CRITICAL")
-        out[k] = (n, avg, min(nn) if nn else None, max(nn) if nn else None, neg, outl, pct, st)
+    for key, values in groups.items():
+        known = [v for v in values if v is not None]
+        average = r2(sum(Decimal(str(v)) for v in known) / len(known)) if known else None
+        negatives = sum(1 for v in known if v < 0)
+        outliers = sum(1 for v in known if v > 1e6)
+        rows = len(values)
+        status = "OK" if negatives == 0 else ("WARNING" if 100 * negatives < 5 * rows else "CRITICAL")
+        out[key] = (
+            rows,
+            average,
+            min(known) if known else None,
+            max(known) if known else None,
+            negatives,
+            outliers,
+            r2(Decimal(100 * negatives) / rows),
+            status,
+        )
     return out
 
-def divergence(h):
-    byday = defaultdict(list)
-    for (s, d), v in h.items():
-        if s is not None: byday[d].append((s, v[1]))
+
+def divergence(health_rows):
+    by_day = defaultdict(list)
+    for (system, day), row in health_rows.items():
+        if system is not None:
+            by_day[day].append((system, row[1]))
     out = {}
-    for d, lst in byday.items():
-        for a, aa in lst:
-            for b, bb in lst:
-                if cp_key(a) < cp_key(b):
-                    if aa is None or bb is None: continue
-                    diff = abs(Decimal(str(aa)) - Decimal(str(bb)))
-                    if diff > 10:
-                        pct = None if aa == 0 else r2(100*diff/Decimal(str(aa)))
-                        out[(d, a, b)] = (aa, bb, float(diff), pct)
+    for day, systems in by_day.items():
+        for a, avg_a in systems:
+            for b, avg_b in systems:
+                if cp_key(a) >= cp_key(b) or avg_a is None or avg_b is None:
+                    continue
+                diff = abs(Decimal(str(avg_a)) - Decimal(str(avg_b)))
+                if diff > 10:
+                    pct = None if avg_a == 0 else r2(100 * diff / Decimal(str(avg_a)))
+                    out[(day, a, b)] = (avg_a, avg_b, float(diff), pct)
     return out
