@@ -347,3 +347,32 @@ def history_summary(parsed: DataFrame) -> DataFrame:
         F.countDistinct("message_id").alias("distinct_messages"),
         F.sum("issues_count").cast("bigint").alias("issues"),
     )
+
+
+def redeliveries(envelopes: DataFrame) -> DataFrame:
+    """Messages delivered more than once: how often, and how far apart the deliveries came.
+
+    Every delivered record with a message id counts, accepted or not.  One row
+    per such message id: ``deliveries``, the first and last receipt time and
+    the seconds between them.
+    """
+    records = unpack(envelopes).where(F.col("message_id").isNotNull())
+    counted = records.groupBy("message_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    return counted.where(F.col("deliveries") > 1).select(
+        "message_id",
+        "deliveries",
+        "first_received_at",
+        "last_received_at",
+        (F.unix_micros("last_received_at") - F.unix_micros("first_received_at")).alias("_micros"),
+    ).select(
+        "message_id",
+        "deliveries",
+        "first_received_at",
+        "last_received_at",
+        (F.col("_micros") / F.lit(1_000_000)).alias("delay_seconds"),
+    )
+

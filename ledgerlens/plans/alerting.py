@@ -134,6 +134,11 @@ def alert_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.history_summary(_parsed(spark, data_dir))
 
 
+def alert_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message ids delivered more than once, with the spread of their deliveries."""
+    return alert_ops.redeliveries(tables.envelopes(spark, data_dir))
+
+
 def alert_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch alert consumer job into fresh tables; its history read back."""
     out = AlertTables(scratch_folder(spark, "alert-handler"))

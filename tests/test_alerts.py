@@ -148,3 +148,8 @@ def test_handler_job_is_idempotent(spark, batches, workdir):
     assert first == [4, 7, 6, 4, 4, 4]
     handle_alerts(batches, subs, out)
     assert sizes() == first
+
+
+def test_redeliveries(batches):
+    got = sorted((r.message_id, r.deliveries, r.delay_seconds) for r in alerts.redeliveries(batches).collect())
+    assert got == [("m1", 6, 120.0), ("m9", 2, 0.0)]
