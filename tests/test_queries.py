@@ -96,7 +96,7 @@ def test_reprocess_day_changes_only_processed_at(spark, small_dir):
     assert ("2025-02-18", 4) in moved and all(day == 3 for d, day in moved if d != "2025-02-18")
 
 
-def test_alert_redeliveries(spark, small_dir):
+def test_alert_redeliveries(spark, data_root):
     from collections import defaultdict
 
     import pyarrow.parquet as pq
@@ -104,10 +104,11 @@ def test_alert_redeliveries(spark, small_dir):
     from ledgerlens.plans import alerting
 
     seen = defaultdict(list)
-    for batch in pq.read_table(f"{small_dir}/alert_envelopes.parquet").to_pylist():
+    data_dir = f"{data_root}/sf0.01"
+    for batch in pq.read_table(f"{data_dir}/alert_envelopes.parquet").to_pylist():
         for record in batch["records"] or []:
             if record["Sns"] is not None and record["Sns"]["MessageId"] is not None:
                 seen[record["Sns"]["MessageId"]].append(batch["received_at"])
     expected = {m: (len(t), (max(t) - min(t)).total_seconds()) for m, t in seen.items() if len(t) > 1}
-    got = {r.message_id: (r.deliveries, r.delay_seconds) for r in alerting.alert_redeliveries(spark, small_dir).collect()}
-    assert got == expected
+    got = {r.message_id: (r.deliveries, r.delay_seconds) for r in alerting.alert_redeliveries(spark, data_dir).collect()}
+    assert got == expected and expected
