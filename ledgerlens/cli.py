@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--rule-set", default="default", help="rule set to use from the catalogue")
         sub.add_argument("--system", default="all", help="source system to process, or 'all'")
         sub.add_argument("--run-ts", help="run instant (ISO-8601); now by default")
+        sub.add_argument("--catalog-table", help="registered silver table to add the run's partitions to")
 
     daily = jobs.add_parser("daily", help="run the daily job for one ingest day")
     landing(daily)
@@ -71,10 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         lines = raw.read_lines(spark, args.lines)
         paths = LakePaths(args.lake.rstrip("/"))
         if args.job == "daily":
-            written = ingest.daily_ingest(lines, args.date, paths, _rules(spark, args), args.system, args.run_ts)
+            written = ingest.daily_ingest(
+                lines, args.date, paths, _rules(spark, args), args.system, args.run_ts, args.catalog_table
+            )
         else:
             written = ingest.backfill_days(
-                lines, args.first, args.last, paths, _rules(spark, args), args.system, args.run_ts
+                lines, args.first, args.last, paths, _rules(spark, args), args.system, args.run_ts, args.catalog_table
             )
         print(f"silver rows written: {written.count()}")
     elif args.job == "alerts":

@@ -27,7 +27,7 @@ from ledgerlens.operators import clean as clean_ops
 from ledgerlens.operators import rules as rule_ops
 from ledgerlens.operators.counts import run_counts_from
 from ledgerlens.session import run_instant
-from ledgerlens.sources import lake
+from ledgerlens.sources import catalog, lake
 from ledgerlens.sources import raw
 
 _DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -91,13 +91,16 @@ def ingest_days(
     rules: list[rule_ops.Rule] | None = None,
     source_system: str | None = clean_ops.ALL_SYSTEMS,
     run_ts: datetime | str | None = None,
+    catalog_table: str | None = None,
 ) -> DataFrame:
     """Run the daily job for ``days`` as one Spark job; returns the silver rows written.
 
     ``lines`` is a landed-lines table; only the chosen days are read (the day
     predicate reaches the scan).  The classified lines are persisted once, so
     quarantine, records, cleaned rows, issues and counts all come from one pass
-    over the raw input.
+    over the raw input.  With ``catalog_table`` (a registered silver table), the
+    partitions the run wrote are added to the catalog, at a cost that follows
+    the run rather than the table's history.
     """
     if not days:
         raise ValueError("no ingest day given")
@@ -120,6 +123,8 @@ def ingest_days(
         try:
             issues = rule_ops.find_issues(cleaned, rules, run_ts)
             lake.merge_silver(cleaned, paths.silver)
+            if catalog_table:
+                catalog.add_partitions(lines.sparkSession, catalog_table, cleaned)
             kept = None
             if source_system and source_system != clean_ops.ALL_SYSTEMS:
                 other = ~F.coalesce(
@@ -162,10 +167,11 @@ def daily_ingest(
     rules: list[rule_ops.Rule] | None = None,
     source_system: str | None = clean_ops.ALL_SYSTEMS,
     run_ts: datetime | str | None = None,
+    catalog_table: str | None = None,
 ) -> DataFrame:
     """The daily job for one ingest day; arguments are checked before any write."""
     day = parse_execution_date(execution_date)
-    return ingest_days(lines, [day], paths, rules, source_system, run_ts)
+    return ingest_days(lines, [day], paths, rules, source_system, run_ts, catalog_table)
 
 
 def backfill_days(
@@ -176,6 +182,7 @@ def backfill_days(
     rules: list[rule_ops.Rule] | None = None,
     source_system: str | None = clean_ops.ALL_SYSTEMS,
     run_ts: datetime | str | None = None,
+    catalog_table: str | None = None,
 ) -> DataFrame:
     """The daily job over an inclusive range of ingest days, as one Spark job."""
-    return ingest_days(lines, day_range(first, last), paths, rules, source_system, run_ts)
+    return ingest_days(lines, day_range(first, last), paths, rules, source_system, run_ts, catalog_table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,40 @@ def register_silver(spark: SparkSession, path: str, database: str, table: str, s
 
 
 def sync_partitions(spark: SparkSession, qualified: str) -> None:
-    """Expose every partition folder present under the table's location."""
+    """Expose every partition folder present under the table's location (lists the whole table)."""
     spark.catalog.recoverPartitions(qualified)
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def add_partitions(spark: SparkSession, qualified: str, written: DataFrame, chunk: int = 500) -> int:
+    """Register exactly the silver partitions present in ``written`` (a run's rows).
+
+    Unlike a full sync, the cost follows the run, not the table's history: the
+    run's distinct partition values (a few per system and day) are read on the
+    driver and added with ``ALTER TABLE ... ADD IF NOT EXISTS PARTITION``.
+    Returns the number of partitions named.
+    """
+    keys = ("source_system", "event_date", "ingest_date")
+    # An empty name is stored in the default (NULL) partition, as the writer does.
+    system = F.when(F.col("source_system") != "", F.col("source_system")).alias("source_system")
+    values = [tuple(r) for r in written.select(system, "event_date", "ingest_date").distinct().collect()]
+    for start in range(0, len(values), chunk):
+        specs = " ".join(
+            "PARTITION (" + ", ".join(f"{k} = {_sql_literal(v)}" for k, v in zip(keys, row)) + ")"
+            for row in values[start : start + chunk]
+        )
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {specs}")
+    return len(values)
+
+
 def partition_row_counts(spark: SparkSession, qualified: str) -> DataFrame:
     """Rows stored per (system, event day) partition, as seen through the catalog."""
     return (

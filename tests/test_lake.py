@@ -163,3 +163,12 @@ def test_system_rerun_keeps_other_systems_issues(spark, landed, workdir):
     ingest.daily_ingest(landed, "2024-01-16", paths, source_system="crm", run_ts="2024-01-18T00:00:00Z")
     after = sorted((r.ingest_date, r.event_id, r.rule_id) for r in lake.read_issues(spark, paths.issues).collect())
     assert after == before and (D2, "e", "VAL_003") in after
+
+
+def test_daily_runs_register_their_partitions(spark, landed, workdir):
+    paths = LakePaths(workdir)
+    name = catalog.register_silver(spark, paths.silver, "lake_tests", "silver_run_partitions", sync=False)
+    for day in ("2024-01-15", "2024-01-16"):
+        ingest.daily_ingest(landed, day, paths, run_ts="2024-01-17T00:00:00Z", catalog_table=name)
+    counts = {(r.source_system, r.event_date): r.row_count for r in catalog.partition_row_counts(spark, name).collect()}
+    assert counts == {("crm", D1): 3, ("erp", D1): 1, ("crm", D2): 1, (None, D2): 1}
