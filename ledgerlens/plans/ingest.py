@@ -99,8 +99,9 @@ def ingest_days(
     predicate reaches the scan).  The classified lines are persisted once, so
     quarantine, records, cleaned rows, issues and counts all come from one pass
     over the raw input.  With ``catalog_table`` (a registered silver table), the
-    partitions the run wrote are added to the catalog, at a cost that follows
-    the run rather than the table's history.
+    partitions the run wrote are added to the catalog and partitions of its days
+    that it no longer produced are unregistered, at a cost that follows the run
+    rather than the table's history.
     """
     if not days:
         raise ValueError("no ingest day given")
@@ -125,6 +126,12 @@ def ingest_days(
             lake.merge_silver(cleaned, paths.silver)
             if catalog_table:
                 catalog.add_partitions(lines.sparkSession, catalog_table, cleaned)
+                owned = None
+                if source_system and source_system != clean_ops.ALL_SYSTEMS:
+                    owned = clean_ops.normalize_name(F.col("source_system")) == clean_ops.normalize_name(
+                        F.lit(source_system)
+                    )
+                catalog.drop_stale_partitions(lines.sparkSession, catalog_table, cleaned, days, owned)
             kept = None
             if source_system and source_system != clean_ops.ALL_SYSTEMS:
                 other = ~F.coalesce(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -98,3 +99,53 @@ def partition_row_counts(spark: SparkSession, qualified: str) -> DataFrame:
 def read_silver_day(spark: SparkSession, qualified: str, day) -> DataFrame:
     """One event day of the registered table; the filter prunes partitions at planning time."""
     return spark.table(qualified).where(F.col("event_date") == F.lit(day))
+
+
+_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_values(spec: str) -> dict[str, str | None]:
+    """``k=v/k=v`` as listed by SHOW PARTITIONS, unescaped; the default partition is NULL."""
+    values = {}
+    for part in spec.split("/"):
+        key, _, raw = part.partition("=")
+        values[key] = None if raw == _DEFAULT_PARTITION else unquote(raw)
+    return values
+
+
+def drop_stale_partitions(
+    spark: SparkSession, qualified: str, written: DataFrame, days, keep_system: Column | None = None
+) -> int:
+    """Unregister partitions of ``days`` that a run no longer produced (metadata only).
+
+    A re-run over changed input can leave (system, event day, ingest day)
+    partitions it did not write again; dropping them from the catalog hides
+    their rows from every reader of the table, while the external table's files
+    stay where they are.  ``keep_system`` restricts the drop to the systems a
+    filtered run owns.  Returns the number of partitions dropped.
+    """
+    keys = ("source_system", "event_date", "ingest_date")
+    system = F.when(F.col("source_system") != "", F.col("source_system")).alias("source_system")
+    fresh = {
+        (r.source_system, r.event_date.isoformat() if r.event_date else None, r.ingest_date.isoformat())
+        for r in written.select(system, "event_date", "ingest_date").distinct().collect()
+    }
+    wanted_days = {d.isoformat() for d in days}
+    stale = []
+    for row in spark.sql(f"SHOW PARTITIONS {qualified}").collect():
+        values = _partition_values(row[0])
+        key = tuple(values.get(k) for k in keys)
+        if key[2] in wanted_days and key not in fresh:
+            stale.append(key)
+    if keep_system is not None and stale:
+        owned = spark.createDataFrame([(k[0],) for k in stale], "source_system string").where(keep_system)
+        owned_systems = {r.source_system for r in owned.collect()}
+        stale = [k for k in stale if k[0] in owned_systems]
+    for key in stale:
+        spec = ", ".join(
+            f"{k} = {_sql_literal(date.fromisoformat(v) if (v is not None and k != 'source_system') else v)}"
+            for k, v in zip(keys, key)
+        )
+        spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({spec})")
+    return len(stale)
+

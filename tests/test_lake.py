@@ -172,3 +172,14 @@ def test_daily_runs_register_their_partitions(spark, landed, workdir):
         ingest.daily_ingest(landed, day, paths, run_ts="2024-01-17T00:00:00Z", catalog_table=name)
     counts = {(r.source_system, r.event_date): r.row_count for r in catalog.partition_row_counts(spark, name).collect()}
     assert counts == {("crm", D1): 3, ("erp", D1): 1, ("crm", D2): 1, (None, D2): 1}
+
+
+def test_rerun_over_changed_input_hides_partitions_it_no_longer_writes(spark, landed, workdir):
+    paths = LakePaths(workdir)
+    name = catalog.register_silver(spark, paths.silver, "lake_tests", "silver_stale_case", sync=False)
+    ingest.daily_ingest(landed, "2024-01-15", paths, run_ts="2024-01-17T00:00:00Z", catalog_table=name)
+    # The same day landed again without the erp report (made-up correction).
+    corrected = lines_df(spark, [row for row in LANDED if '"erp"' not in row[1]])
+    ingest.daily_ingest(corrected, "2024-01-15", paths, run_ts="2024-01-18T00:00:00Z", catalog_table=name)
+    systems = {r.source_system for r in spark.table(name).where(F.col("ingest_date") == F.lit(D1)).collect()}
+    assert systems == {"crm"}
