@@ -183,3 +183,14 @@ def test_rerun_over_changed_input_hides_partitions_it_no_longer_writes(spark, la
     ingest.daily_ingest(corrected, "2024-01-15", paths, run_ts="2024-01-18T00:00:00Z", catalog_table=name)
     systems = {r.source_system for r in spark.table(name).where(F.col("ingest_date") == F.lit(D1)).collect()}
     assert systems == {"crm"}
+
+
+def test_run_partitions_with_awkward_names(spark, workdir):
+    # Made-up system names with a quote, a backslash and a tab.
+    names = ["O'K", "back\\\\slash", "tab\\there", "  "]
+    rows = [(D1, line(str(i), name, 1.0, "2024-01-15T01:00:00Z")) for i, name in enumerate(names)]
+    paths = LakePaths(workdir)
+    name = catalog.register_silver(spark, paths.silver, "lake_tests", "silver_awkward_names", sync=False)
+    ingest.daily_ingest(lines_df(spark, rows), "2024-01-15", paths, run_ts="2024-01-17T00:00:00Z", catalog_table=name)
+    got = sorted((r.source_system or "-") for r in spark.table(name).collect())
+    assert got == sorted(["o'k", "back\\slash", "tab\there", "-"])
