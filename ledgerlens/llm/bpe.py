@@ -25,6 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 WORD_END = "</w>"
 #: One character that no token holds; it stands for ``WORD_END`` at the end of a word.
@@ -202,7 +203,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     name = _shipped(docs, vocabulary)
     docs = docs.drop("tokens")
-    schema = docs.select("*").schema.add("tokens", "array<int>")
+    schema = StructType([*docs.schema.fields, StructField("tokens", ArrayType(IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(SparkFiles.get(name))
