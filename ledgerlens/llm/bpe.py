@@ -26,6 +26,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 WORD_END = "</w>"
 #: One character that no token holds; it stands for ``WORD_END`` at the end of a word.
@@ -35,11 +36,23 @@ CACHED = 1 << 19
 #: Token ids that are decoded at once.
 CHUNK = 1 << 16
 
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+WORDS = regex.compile(WORD.replace(r"\s", r"\p{White_Space}"))
 SPACES = regex.compile(r"\p{White_Space}+")
 #: Control characters at which ``str.split`` cuts although they are no spaces.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
+#: The same steps by the tables of the ``tokenizers`` library, for characters that Python's don't have yet.
+NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+SPLIT = pre_tokenizers.Split(Regex(WORD), "removed", invert=True)
+
+
+def split_words(stretch: str) -> list[str]:
+    """Words, digits and runs of signs of a lower-case text without spaces."""
+    if stretch.isascii() or all(unicodedata.category(c) != "Cn" for c in stretch):
+        return WORDS.findall(stretch)
+    return [word for word, _ in SPLIT.pre_tokenize_str(NORMAL.normalize_str(stretch))]
+
 
 def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
@@ -166,7 +179,7 @@ class WordTokenizer:
             if len(known) > CACHED:
                 known.clear()
             for stretch in set(stretches).difference(known):
-                words = WORDS.findall(stretch)
+                words = split_words(stretch)
                 for word in words:
                     if word not in known:
                         known[word] = np.array(self.encode_word(word), "<u4").tobytes()

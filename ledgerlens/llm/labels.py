@@ -41,13 +41,16 @@ def fit_logistic(features: np.ndarray, positive: np.ndarray, penalty: float = 1e
     return weights
 
 
-def best_cut(scores: np.ndarray, positive: np.ndarray) -> float:
-    """The middle of the gap between scores that errs least when all above it count as positive."""
+def best_cut(scores: np.ndarray, positive: np.ndarray, missed: float = 1) -> float:
+    """The middle of the gap between scores that errs least when all above it count as positive.
+
+    A missed positive weighs as much as ``missed`` others that are taken for positive.
+    """
     order = np.argsort(scores, kind="stable")
     ranked, hits = scores[order], positive[order].astype(int)
-    wrong = np.concatenate([[0], np.cumsum(hits)]) + np.concatenate([np.cumsum((1 - hits)[::-1])[::-1], [0]])
+    wrong = missed * np.concatenate([[0], np.cumsum(hits)]) + np.concatenate([np.cumsum((1 - hits)[::-1])[::-1], [0]])
     edges = np.concatenate([[ranked[0] - 1], ranked, [ranked[-1] + 1]])
-    wrong = np.where(edges[1:] > edges[:-1], wrong, len(scores) + 1)  # never between equal scores
+    wrong = np.where(edges[1:] > edges[:-1], wrong, np.inf)  # never between equal scores
     at = np.flatnonzero(wrong == wrong.min())
     at = at[len(at) // 2]
     return float(edges[at] + edges[at + 1]) / 2

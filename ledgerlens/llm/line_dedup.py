@@ -153,7 +153,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     text_id = F.xxhash64("text")
     lines = (
-        docs.select("doc_id", text_id.alias("text_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        docs.select("doc_id", text_id.alias("text_id"), "text")  # hashed here, or every line would carry its whole text
+        .select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.col("line").rlike(r"[^ \t-\r]"))
         .withColumn("line_id", F.xxhash64("line"))
         .withColumn("place", F.struct("doc_id", "text_id", "at"))

@@ -37,6 +37,8 @@ SAVINGS = (2, 3, 4, 5)
 CACHED_WORDS = 1 << 19
 #: A text counts as toxic from this score on.
 CUT = 0.3
+#: A toxic text that passes does as much harm as so many ordinary ones that are lost.
+MISSED = 2
 
 
 def windows(text: str | None) -> set[bytes]:
@@ -143,7 +145,7 @@ def learn(texts: list[set[bytes]], toxic: np.ndarray) -> ToxicityModel | None:
         texts, toxic = [t for t, o in zip(texts, own) if not o], toxic[~own]
     features = np.array([compressors.features(b" ".join(t).decode(errors="replace")) for t in texts])
     weights = fit_logistic(features, toxic)
-    cut = best_cut(features @ weights, toxic)
+    cut = best_cut(features @ weights, toxic, MISSED)
     return ToxicityModel(ordinary, against, tuple(weights), math.log(CUT / (1 - CUT)) - cut)
 
 

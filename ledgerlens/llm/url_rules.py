@@ -122,7 +122,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked_globs: list[str])
     @F.pandas_udf("rule string, verdict string")
     def decide(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         found = GlobSet(globs).match([(h + p).encode() for h, p in zip(hosts, paths)])
-        fits = found[:, : 2 * len(ranked)].reshape(-1, len(ranked), 2).any(axis=2)
+        fits = found[:, : 2 * len(ranked)].reshape(len(found), len(ranked), 2).any(axis=2)
         first = np.where(fits.any(axis=1), fits.argmax(axis=1) if ranked else 0, len(ranked))
         blocked = found[:, 2 * len(ranked) :].any(axis=1)
         verdict = np.where(first < len(ranked), verdicts[first], np.where(blocked, "block", "allow"))
