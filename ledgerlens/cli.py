@@ -6,7 +6,8 @@
     python -m ledgerlens report   --lake DIR --date 2025-02-18
 
 ``--lines`` is a Parquet table of landed lines (``seq, ingest_date, file_name,
-line_no, line``); ``--rules`` a rule catalogue table, whose ``default`` set
+line_no, line``); ``--landed`` in its place names a folder of JSON-lines files
+in ``event_date=<day>`` folders.  ``--rules`` a rule catalogue table, whose ``default`` set
 is used unless ``--rule-set`` names another; without it the built-in rules
 apply.  Any failure exits non-zero after Spark has logged it.
 """
@@ -31,7 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def landing(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument("--lines", required=True, help="Parquet table of landed lines")
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--lines", help="Parquet table of landed lines")
+        source.add_argument("--landed", help="folder of landed JSON-lines files, in event_date=<day> folders")
         sub.add_argument("--lake", required=True, help="root folder of the lake tables")
         sub.add_argument("--rules", help="rule catalogue table (Parquet)")
         sub.add_argument("--rule-set", default="default", help="rule set to use from the catalogue")
@@ -69,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerlens-{args.job}").getOrCreate()
     if args.job in ("daily", "backfill"):
-        lines = raw.read_lines(spark, args.lines)
+        days = ingest.day_range(args.date, args.date) if args.job == "daily" else ingest.day_range(args.first, args.last)
+        lines = raw.read_landed_files(spark, args.landed, days) if args.landed else raw.read_lines(spark, args.lines)
         paths = LakePaths(args.lake.rstrip("/"))
         if args.job == "daily":
             written = ingest.daily_ingest(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,10 @@ STRICT_JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_malformed",
 }
 
+# A VARIANT holds numbers of over 38 digits as DOUBLE.  Objects whose text has that
+# many digits in a row keep it in this field, so that such ids can be read in full.
+LONG_NUMBERS = "_long_numbers"
+
 # Earliest and latest instant a TIMESTAMP column may hold here, in epoch seconds
 # (0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999999Z), kept as exact decimals.
 MIN_EPOCH_SECONDS = Decimal("-62135596800")
@@ -31,13 +35,20 @@ MAX_EPOCH_SECONDS = Decimal("253402300799.999999")
 MIN_EPOCH_MICROS = -62135596800 * 1_000_000
 MAX_EPOCH_MICROS = 253402300799 * 1_000_000 + 999_999
 
-_DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_DIGITS = r"^[0-9]+$"
+# White space that may surround a landed line: Java's, Unicode's separators and the byte order mark.
+WHITE_SPACE = (
+    " \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
+
+# \z, unlike $, does not match before a final newline.
+_DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_DIGITS = r"^[0-9]+\z"
 _ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 # An integer literal is stored as an integer type, or as DECIMAL(p,0) with
 # p >= 19 when it does not fit in 64 bits.  A literal with a zero fraction
@@ -46,9 +57,21 @@ _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]
 _JSON_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[2-3][0-9]),0\))$"
 
 
+def trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def is_blank(text: Column) -> Column:
     """True for an empty line or one made only of white space."""
-    return F.coalesce(text.rlike(r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}\x{FEFF}]*$"), F.lit(False))
+    return F.coalesce(trimmed(text) == "", F.lit(False))
+
+
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Let nested JSON objects repeat a key, as RFC 8259 does; the last value stays.
+
+    Spark reads this setting from the session when the query runs.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _single_json_value(text: Column) -> Column:
@@ -78,6 +101,7 @@ def strict_parse(text: Column, keys: Sequence[str]) -> Column:
     return F.struct(
         F.from_json(text, schema, STRICT_JSON_OPTIONS).alias("parsed"),
         _single_json_value(text).alias("single"),
+        F.when(text.rlike(r"[0-9]{39}"), text).alias("long_numbers"),
     )
 
 
@@ -85,7 +109,7 @@ def accepted_object(stage: Column) -> Column:
     """Second stage of ``strict_object``: the object, or NULL when the text was not one."""
     parsed = stage["parsed"]
     ok = parsed.isNotNull() & parsed["_malformed"].isNull() & stage["single"]
-    return F.when(ok, parsed.dropFields("_malformed"))
+    return F.when(ok, parsed.dropFields("_malformed").withField(LONG_NUMBERS, stage["long_numbers"]))
 
 
 def strict_object(text: Column, keys: Sequence[str]) -> Column:
@@ -121,9 +145,12 @@ def is_json_string(kind: Column) -> Column:
     return F.coalesce(kind == "STRING", F.lit(False))
 
 
-def text_or_integer(value: Column, kind: Column) -> Column:
-    """A JSON string's content, or an integer JSON number's digits; else NULL."""
-    return F.when(is_json_string(kind) | is_json_integer(kind), F.try_variant_get(value, "$", "string"))
+def text_or_integer(doc: Column, key: str, kind: Column) -> Column:
+    """A JSON string's content, or an integer JSON number's digits, however many; else NULL."""
+    digits = F.get_json_object(doc[LONG_NUMBERS], f"$.{key}")
+    return F.when(is_json_string(kind) | is_json_integer(kind), F.try_variant_get(doc[key], "$", "string")).when(
+        (kind == "DOUBLE") & digits.rlike(r"^-?[0-9]+\z"), digits
+    )
 
 
 def json_string(value: Column, kind: Column) -> Column:

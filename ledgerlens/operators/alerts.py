@@ -89,6 +89,8 @@ def _staged(record: Column) -> Column:
         sns["Timestamp"].alias("published_at"),
         (sns.isNull() | sns["Message"].isNull()).alias("no_message"),
         J.strict_parse(sns["Message"], ALERT_KEYS).alias("stage"),
+        # Text fields hold a string's content, and any other value as it is written.
+        F.from_json(sns["Message"], ", ".join(f"{k} string" for k in ALERT_KEYS), J.STRICT_JSON_OPTIONS).alias("texts"),
     )
 
 
@@ -116,17 +118,11 @@ def _reason(staged: Column) -> Column:
     )
 
 
-def _alert_text(value: Column) -> Column:
-    """A JSON string's content, NULL for JSON null, else the value's JSON text."""
-    kind = J.json_kind(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(J.is_json_string(kind), F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
-
-
-def _with_staged_records(envelopes: DataFrame) -> DataFrame:
+def with_checked_messages(envelopes: DataFrame) -> DataFrame:
+    """Delivery batches with their messages parsed; persist them to derive several tables from one parse."""
+    if "_staged" in envelopes.columns:
+        return envelopes
+    J.accept_repeated_keys(envelopes)
     return envelopes.withColumn("_staged", F.transform(F.col("records"), _staged))
 
 
@@ -139,7 +135,7 @@ def unpack(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     # below the explode, which would re-run the parse; batches without records
     # give one all-NULL row, dropped right after.
     exploded = (
-        _with_staged_records(envelopes)
+        with_checked_messages(envelopes)
         .select(
             "batch_id",
             "received_at",
@@ -159,6 +155,7 @@ def unpack(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         staged["published_at"].alias("published_at"),
         _reason(staged).alias("reason"),
         _doc(staged).alias("doc"),
+        staged["texts"].alias("texts"),
         *carry,
     )
 
@@ -174,11 +171,11 @@ def parse_alerts(envelopes: DataFrame) -> DataFrame:
         "published_at",
         "received_at",
         "environment",
-        _alert_text(doc["event"]).alias("event"),
-        _alert_text(doc["execution_date"]).alias("execution_date"),
-        _alert_text(doc["source_system"]).alias("source_system"),
+        "texts.event",
+        "texts.execution_date",
+        "texts.source_system",
         _count(doc).alias("issues_count"),
-        _alert_text(doc["severity"]).alias("severity"),
+        "texts.severity",
     )
 
 
@@ -195,7 +192,7 @@ def tally(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     processed = F.size(F.filter(staged, lambda s: _reason(s).isNull()))
     total = F.size(staged)
     has_records = staged.isNotNull()
-    return _with_staged_records(envelopes).select(
+    return with_checked_messages(envelopes).select(
         "batch_id",
         F.when(has_records, processed).otherwise(F.lit(0)).cast("bigint").alias("processed"),
         F.when(has_records, total - processed).otherwise(F.lit(0)).cast("bigint").alias("errors"),
@@ -260,10 +257,10 @@ def _title() -> Column:
 
 def _summary() -> Column:
     text = F.format_string(
-        "%s issues detected in '%s' (%s)",
-        F.coalesce(F.col("issues_count").cast("string"), F.lit("null")),
-        F.coalesce(F.col("source_system"), F.lit("null")),
+        "%s / %s: data rules were broken %s times",
         F.coalesce(F.col("execution_date"), F.lit("null")),
+        F.coalesce(F.col("source_system"), F.lit("null")),
+        F.coalesce(F.col("issues_count").cast("string"), F.lit("null")),
     )
     return F.regexp_replace(text, r"[\r\n]+", " ")
 

@@ -18,6 +18,8 @@ from ledgerlens.functions.exact import SUM_SCALE, rounded_mean, rounded_percent,
 from ledgerlens.operators.clean import normalize_name
 
 OUTLIER_LIMIT = 1_000_000
+# Doubles from here on hold no fractions; they are summed as doubles, all others exactly.
+EXACT_BELOW = 1e16
 WARNING_RATE_PERCENT = 5
 DIVERGENCE_LIMIT = 10
 
@@ -50,7 +52,8 @@ def _value_stats(silver: DataFrame, scale: int, with_health: bool) -> DataFrame:
     value = F.col("metric_value")
     aggs = [
         F.count(F.lit(1)).alias("record_count"),
-        F.sum(to_units(value, SUM_SCALE)).alias("_unit_sum"),
+        F.sum(F.when(F.abs(value) < EXACT_BELOW, to_units(value, SUM_SCALE))).alias("_unit_sum"),
+        F.sum(F.when(F.abs(value) >= EXACT_BELOW, value)).alias("_large_sum"),
         F.count(value).alias("_value_count"),
     ]
     if with_health:
@@ -61,9 +64,10 @@ def _value_stats(silver: DataFrame, scale: int, with_health: bool) -> DataFrame:
             F.count_if(value > OUTLIER_LIMIT).alias("outlier_count"),
         ]
     stats = silver.groupBy("source_system", "event_date").agg(*aggs)
-    return stats.withColumn(
-        "avg_value", rounded_mean(F.col("_unit_sum"), F.col("_value_count"), scale, SUM_SCALE)
-    )
+    exact = rounded_mean(F.col("_unit_sum"), F.col("_value_count"), scale, SUM_SCALE)
+    small_sum = F.coalesce(F.col("_unit_sum").cast("double") / 10**SUM_SCALE, F.lit(0.0))
+    with_large = F.round((small_sum + F.col("_large_sum")) / F.col("_value_count"), scale)
+    return stats.withColumn("avg_value", F.when(F.col("_large_sum").isNull(), exact).otherwise(with_large))
 
 
 def daily_averages(silver: DataFrame, day: date | str | None = None, scale: int = 2) -> DataFrame:
@@ -143,20 +147,22 @@ def divergence(pairs: DataFrame, limit: float = DIVERGENCE_LIMIT, ordered: bool
 
     ``absolute_diff`` is |avg_a - avg_b|; ``pct_diff`` is 100 * absolute_diff /
     avg_a rounded to two places (NULL when avg_a is 0), so it is relative to
-    the first system in code-point order.  Computed in exact cents.
+    the first system in code-point order.  Computed in exact cents, and in
+    doubles where an average is too large to have cents.
     """
-    a_units = to_units(F.col("avg_a"))
-    b_units = to_units(F.col("avg_b"))
-    diff_units = F.abs(a_units - b_units)
-    limit_units = to_units(F.lit(float(limit)))
+    a, b = F.col("avg_a"), F.col("avg_b")
+    exact = F.greatest(F.abs(a), F.abs(b)) < EXACT_BELOW
+    a_units = to_units(F.when(exact, a))
+    diff_units = F.abs(a_units - to_units(F.when(exact, b)))
+    large_pct = F.round(100 * F.abs(a - b) / F.nullif(a, F.lit(0.0)), 2)
     out = (
-        pairs.where(diff_units > limit_units)
-        .withColumns(
+        pairs.withColumns(
             {
-                "absolute_diff": (diff_units / F.lit(100)).cast("double"),
-                "pct_diff": rounded_percent(diff_units, a_units),
+                "absolute_diff": F.when(exact, (diff_units / F.lit(100)).cast("double")).otherwise(F.abs(a - b)),
+                "pct_diff": F.when(exact, rounded_percent(diff_units, a_units)).otherwise(large_pct),
             }
         )
+        .where(F.col("absolute_diff") > float(limit))
         .select(*DIVERGENCE_COLUMNS)
     )
     if not ordered:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.json_values import utc_date
 from ledgerlens.operators import alarms
 from ledgerlens.operators import alerts as alert_ops
 from ledgerlens.plans import tables
 from ledgerlens.plans.handler import AlertTables, handle_alerts, store_history
 from ledgerlens.session import scratch_folder
+from ledgerlens.sources import lake
 
 
 # SQL stating the expected result (DuckDB dialect) of the record checks, over a view named
@@ -162,5 +165,9 @@ def alarm_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods where the alarm state changes."""
-    return alarms.alarm_transitions(alarm_windows(spark, data_dir))
+    """Periods where the alarm state changes, each stored once as a notification and read back."""
+    path = scratch_folder(spark, "alarm-notifications")
+    changes = alarms.alarm_transitions(alarm_windows(spark, data_dir))
+    rows = changes.withColumn("window_date", utc_date(F.col("window_start")))
+    lake.append_new(rows, path, "window_date", ("window_start", "new_state"))
+    return lake.read_partitioned(spark, path, rows.schema).select(*changes.columns)

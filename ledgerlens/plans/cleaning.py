@@ -15,7 +15,8 @@ from ledgerlens.operators import clean as clean_ops
 from ledgerlens.operators import landing
 from ledgerlens.operators import reports
 from ledgerlens.plans import tables
-from ledgerlens.sources import raw
+from ledgerlens.session import scratch_folder
+from ledgerlens.sources import lake, raw
 
 DEDUP_COLUMNS = ("ingest_date", "event_id", "source_system", "metric_value", "event_ts")
 
@@ -26,8 +27,10 @@ def raw_day_scan(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
-    """Every malformed line, by ingest day, exactly as landed."""
-    return raw.quarantine(tables.lines(spark, data_dir, days))
+    """Every malformed line, stored by ingest day exactly as landed, and read back."""
+    path = scratch_folder(spark, "quarantine")
+    lake.store_quarantine(raw.quarantine(tables.lines(spark, data_dir, days)), path)
+    return lake.read_quarantine(spark, path)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:

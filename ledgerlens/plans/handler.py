@@ -3,9 +3,9 @@
 Unpacks delivery batches, checks every record, and writes the alert history
 (partitioned by handling day), rejects, per-batch tallies, metric points, chat
 payloads and deliveries.  A bad record never stops the rest.  Every table is
-partitioned by the receipt day of its batches and written with a dynamic
-partition overwrite, so running the job again over the same batches adds no
-rows to any table.
+partitioned by the receipt day of its batches and only ever gains rows that it
+does not hold yet, so earlier batches of a day stay, and running the job again
+over the same batches adds no rows to any table.
 """
 
 from __future__ import annotations
@@ -54,36 +54,33 @@ class AlertTables:
         return lake.read_partitioned(spark, self.path("history"), HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
+RECORD_KEYS = ("batch_id", "record_index")
+
+
 def store_history(history: DataFrame, out: AlertTables) -> None:
-    """Write history rows into the history table, one partition per handling day."""
+    """Append history rows that are new to the history table, one partition per handling day."""
     rows = history.withColumn("handled_date", handled_day(F.col("handled_at")))
-    lake.overwrite_partitions(rows, out.path("history"), ("handled_date",))
+    lake.append_new(rows, out.path("history"), "handled_date", RECORD_KEYS)
 
 
-def _by_receipt_day(df: DataFrame, ts_column: str = "received_at") -> DataFrame:
-    return df.withColumn("received_date", handled_day(F.col(ts_column)))
+def handle_alerts(envelopes: DataFrame, subscriptions: DataFrame, out: AlertTables) -> None:
+    """Run the consumer over ``envelopes`` and add to all of its tables under ``out``."""
+    received = envelopes.withColumn("received_date", handled_day(F.col("received_at")))
+    batches = alert_ops.with_checked_messages(received).drop("records").persist(StorageLevel.MEMORY_AND_DISK)
 
+    def store(rows: DataFrame, table: str, keys: tuple[str, ...] = RECORD_KEYS) -> None:
+        lake.append_new(rows, out.path(table), "received_date", keys)
 
-def handle_alerts(envelopes: DataFrame, subscriptions: DataFrame, out: AlertTables) -> None:
-    """Run the consumer over ``envelopes`` and write all of its tables under ``out``."""
-    batches = _by_receipt_day(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = alert_ops.parse_alerts(batches)
         store_history(alert_ops.history(parsed), out)
-
-        rejects = alert_ops.rejected_alerts(batches, carry=("received_date",))
-        lake.overwrite_partitions(rejects, out.path("rejects"), ("received_date",))
-        tallies = alert_ops.tally(batches, carry=("received_date",))
-        lake.overwrite_partitions(tallies, out.path("tally"), ("received_date",))
-
-        points = alert_ops.metric_points(parsed).withColumn("received_date", handled_day(F.col("ts")))
-        lake.overwrite_partitions(points, out.path("metric_points"), ("received_date",))
-        chats = alert_ops.chat_payload(parsed).withColumn(
-            "received_date", F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
-        )
-        lake.overwrite_partitions(chats, out.path("chat_payloads"), ("received_date",))
+        store(alert_ops.rejected_alerts(batches, carry=("received_date",)), "rejects")
+        store(alert_ops.tally(batches, carry=("received_date",)), "tally", ("batch_id",))
+        store(alert_ops.metric_points(parsed).withColumn("received_date", handled_day(F.col("ts"))), "metric_points")
+        chat_day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
+        store(alert_ops.chat_payload(parsed).withColumn("received_date", chat_day), "chat_payloads")
         deliveries = alert_ops.route(parsed, subscriptions, carry=("received_at",))
         deliveries = deliveries.withColumn("received_date", handled_day(F.col("received_at"))).drop("received_at")
-        lake.overwrite_partitions(deliveries, out.path("deliveries"), ("received_date",))
+        store(deliveries, "deliveries", (*RECORD_KEYS, "subscription_id"))
     finally:
         batches.unpersist()

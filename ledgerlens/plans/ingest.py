@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import alerts as alert_ops
@@ -96,7 +96,7 @@ def ingest_days(
     """Run the daily job for ``days`` as one Spark job; returns the silver rows written.
 
     ``lines`` is a landed-lines table; only the chosen days are read (the day
-    predicate reaches the scan).  The classified lines are persisted once, so
+    predicate reaches the scan).  The typed lines are persisted once, so
     quarantine, records, cleaned rows, issues and counts all come from one pass
     over the raw input.  With ``catalog_table`` (a registered silver table), the
     partitions the run wrote are added to the catalog and partitions of its days
@@ -105,66 +105,54 @@ def ingest_days(
     """
     if not days:
         raise ValueError("no ingest day given")
+    if source_system is not None and not source_system.strip():
+        raise ValueError("source_system must name a system")
     run_ts = run_instant(run_ts)
     selected = raw.select_days(lines, days)
     _require_days_present(selected, days)
 
-    # Persist the parse once; the line text is only needed again for quarantined lines.
-    classified = (
-        raw.classify(selected)
+    one_system = source_system if source_system not in (None, clean_ops.ALL_SYSTEMS) else None
+
+    def owned(system_column: str) -> Column:
+        """What this run replaces: its days and, if it is restricted to one, its system."""
+        of_days = F.col("ingest_date").isin(days)
+        if one_system is None:
+            return of_days
+        return of_days & (F.col(system_column) == clean_ops.normalize_name(F.lit(one_system)))
+
+    # Persist the typed fields once; the line text is only needed again for quarantined lines.
+    typed = (
+        raw.with_typed_fields(raw.classify(selected))
         .withColumn("line", F.when(F.col("kind") == raw.MALFORMED, F.col("line")))
+        .select("kind", *raw.RECORD_COLUMNS, "line_no", "line")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    records = typed.where(F.col("kind") == raw.RECORD).select(*raw.RECORD_COLUMNS)
+    cleaned = clean_ops.clean_events(clean_ops.filter_source(records, source_system), run_ts)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = raw.with_typed_fields(classified.where(F.col("kind") == raw.RECORD)).select(
-            *raw.RECORD_COLUMNS
-        )
-        chosen = clean_ops.filter_source(records, source_system)
-        cleaned = clean_ops.clean_events(chosen, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            issues = rule_ops.find_issues(cleaned, rules, run_ts)
-            lake.merge_silver(cleaned, paths.silver)
-            if catalog_table:
-                catalog.add_partitions(lines.sparkSession, catalog_table, cleaned)
-                owned = None
-                if source_system and source_system != clean_ops.ALL_SYSTEMS:
-                    owned = clean_ops.normalize_name(F.col("source_system")) == clean_ops.normalize_name(
-                        F.lit(source_system)
-                    )
-                catalog.drop_stale_partitions(lines.sparkSession, catalog_table, cleaned, days, owned)
-            kept = None
-            if source_system and source_system != clean_ops.ALL_SYSTEMS:
-                other = ~F.coalesce(
-                    clean_ops.normalize_name(F.col("source_system")) == clean_ops.normalize_name(F.lit(source_system)),
-                    F.lit(False),
-                )
-                kept = lake.stored_issues(lines.sparkSession, paths.issues, days, other)
-            lake.store_issues(issues, paths.issues, kept)
-            lake.store_quarantine(
-                classified.where(F.col("kind") == raw.MALFORMED).select(*raw.QUARANTINE_COLUMNS),
-                paths.quarantine,
-            )
-            counts = run_counts_from(classified, cleaned, issues)
-            lake.store_by_day(
-                counts.withColumn("source_filter", F.lit(source_system or clean_ops.ALL_SYSTEMS)),
-                paths.run_counts,
-                ("ingest_date", "source_filter"),
+        issues = rule_ops.find_issues(cleaned, rules, run_ts)
+        lake.merge_silver(cleaned, paths.silver, owned("source_system"))
+        if catalog_table:
+            catalog.add_partitions(lines.sparkSession, catalog_table, cleaned)
+            catalog.drop_stale_partitions(
+                lines.sparkSession, catalog_table, cleaned, days, None if one_system is None else owned("source_system")
             )
-            raised = alert_ops.raise_alerts(issues, source_system=source_system or clean_ops.ALL_SYSTEMS)
-            encoded = alert_ops.encode_alerts(raised)
-            lake.store_by_day(encoded, paths.outbox, ("execution_date", "source_system"))
-        finally:
-            cleaned.unpersist()
+        lake.store_issues(issues, paths.issues, owned("system"))
+        malformed = typed.where(F.col("kind") == raw.MALFORMED).select(*raw.QUARANTINE_COLUMNS)
+        lake.store_quarantine(malformed, paths.quarantine, F.col("ingest_date").isin(days))
+        label = one_system or clean_ops.ALL_SYSTEMS
+        counts = run_counts_from(typed, cleaned, issues).withColumn("source_filter", F.lit(label))
+        lake.store_by_day(counts, paths.run_counts, ("ingest_date", "source_filter"))
+        encoded = alert_ops.encode_alerts(alert_ops.raise_alerts(issues, source_system=label))
+        of_run = F.col("execution_date").isin([day.isoformat() for day in days]) & (F.col("source_system") == label)
+        lake.store_by_day(encoded, paths.outbox, ("execution_date", "source_system"), of_run)
     finally:
-        classified.unpersist()
+        cleaned.unpersist()
+        typed.unpersist()
 
     spark = lines.sparkSession
-    written = lake.read_silver(spark, paths.silver).where(F.col("ingest_date").isin(days))
-    if source_system and source_system != clean_ops.ALL_SYSTEMS:
-        written = written.where(
-            clean_ops.normalize_name(F.col("source_system")) == clean_ops.normalize_name(F.lit(source_system))
-        )
-    return written
+    return lake.read_silver(spark, paths.silver).where(owned("source_system"))
 
 
 def daily_ingest(

@@ -1,4 +1,4 @@
-"""Report queries over the loaded silver table."""
+"""Report queries over the cleaned events of every landed line."""
 
 from __future__ import annotations
 

@@ -84,9 +84,9 @@ def silver_catalog(spark: SparkSession, data_dir: str, run_ts: datetime | str |
 
 
 def silver_day_scan(spark: SparkSession, data_dir: str, day: str | date = REPROCESS_DAY) -> DataFrame:
-    """One event day of the loaded silver table; only that day's partitions are read."""
+    """One event day of a newly loaded silver table; only that day's partitions are read."""
     the_day = day if isinstance(day, date) else date.fromisoformat(day)
-    return tables.silver(spark, data_dir).where(F.col("event_date") == F.lit(the_day))
+    return silver_merge_replay(spark, data_dir).where(F.col("event_date") == F.lit(the_day))
 
 
 def daily_ingest(

@@ -1,15 +1,11 @@
-"""Input tables of a dataset folder and the lake built from them.
+"""Input tables of a dataset folder and the cleaned events computed from them.
 
 A dataset folder holds one Parquet table per input: ``raw_metric_lines``,
-``alert_envelopes``, ``validation_rules`` and ``topic_subscriptions``.  Report
-queries run against a silver table loaded from the folder's landed lines; it
-is loaded once per session and folder, into the session's shared folder, and
-then reused like any existing lake table.
+``alert_envelopes``, ``validation_rules`` and ``topic_subscriptions``.
 """
 
 from __future__ import annotations
 
-import threading
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import clean as clean_ops
 from ledgerlens.operators import rules as rule_ops
 from ledgerlens.plans.ingest import LakePaths
-from ledgerlens.session import run_instant, scratch_folder
+from ledgerlens.session import run_instant
 from ledgerlens.sources import lake, raw
 
 LINES = "raw_metric_lines"
@@ -47,7 +43,7 @@ def records(spark: SparkSession, data_dir: str, days=None, with_extras: bool = F
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw.spread_narrow_scan(table(spark, data_dir, ENVELOPES))
+    return table(spark, data_dir, ENVELOPES)
 
 
 def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,21 +80,10 @@ def load_silver(
     lake.merge_silver(cleaned, paths.silver)
 
 
-_LOADED: dict[tuple[int, str], LakePaths] = {}
-_LOCK = threading.Lock()
-
-
-def loaded_lake(spark: SparkSession, data_dir: str) -> LakePaths:
-    """The session's silver table for ``data_dir``, loaded on first use."""
-    key = (id(spark), data_dir.rstrip("/"))
-    with _LOCK:
-        paths = _LOADED.get(key)
-        if paths is None:
-            paths = LakePaths(scratch_folder(spark, "lake"))
-            load_silver(spark, data_dir, paths)
-            _LOADED[key] = paths
-    return paths
-
-
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake.read_silver(spark, loaded_lake(spark, data_dir).silver)
+    """The rows that a load of every ingest day puts into the silver table, computed from the landed lines.
+
+    Partition columns hold no empty text, so '' systems are NULL, as they read back.
+    """
+    cleaned = clean_ops.clean_events(records(spark, data_dir), None)
+    return cleaned.withColumn("source_system", F.nullif("source_system", F.lit("")))

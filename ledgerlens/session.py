@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -36,23 +37,19 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the checkpoint folder already set on
-    the SparkContext); only when the session has neither (a local session, as in
-    tests) is a fresh private folder created and set as the checkpoint folder.
+    the SparkContext).  Only a local session that has neither, as in tests, gets a
+    fresh private folder; on a cluster, executors would not share it, so that is
+    an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    try:
-        context = spark.sparkContext
-    except Exception:
-        context = None
-    current = context.getCheckpointDir() if context is not None else None
-    if current:
-        return current.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="ledgerlens-")
-    if context is not None:
-        context.setCheckpointDir(folder)
-    return folder
+    if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -130,22 +130,19 @@ def drop_stale_partitions(
         (r.source_system, r.event_date.isoformat() if r.event_date else None, r.ingest_date.isoformat())
         for r in written.select(system, "event_date", "ingest_date").distinct().collect()
     }
-    wanted_days = {d.isoformat() for d in days}
     stale = []
-    for row in spark.sql(f"SHOW PARTITIONS {qualified}").collect():
-        values = _partition_values(row[0])
-        key = tuple(values.get(k) for k in keys)
-        if key[2] in wanted_days and key not in fresh:
-            stale.append(key)
+    for day in days:
+        for row in spark.sql(f"SHOW PARTITIONS {qualified} PARTITION (ingest_date = {_sql_literal(day)})").collect():
+            values = _partition_values(row[0])
+            key = tuple(values.get(k) for k in keys)
+            if key not in fresh:
+                stale.append((key[0], key[1] and date.fromisoformat(key[1]), day))
     if keep_system is not None and stale:
-        owned = spark.createDataFrame([(k[0],) for k in stale], "source_system string").where(keep_system)
-        owned_systems = {r.source_system for r in owned.collect()}
-        stale = [k for k in stale if k[0] in owned_systems]
-    for key in stale:
-        spec = ", ".join(
-            f"{k} = {_sql_literal(date.fromisoformat(v) if (v is not None and k != 'source_system') else v)}"
-            for k, v in zip(keys, key)
+        named = spark.createDataFrame(stale, "source_system string, event_date date, ingest_date date")
+        stale = [tuple(r) for r in named.where(keep_system).collect()]
+    if stale:
+        specs = ", ".join(
+            "PARTITION (" + ", ".join(f"{k} = {_sql_literal(v)}" for k, v in zip(keys, key)) + ")" for key in stale
         )
-        spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({spec})")
+        spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {specs}")
     return len(stale)
-

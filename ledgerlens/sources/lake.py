@@ -15,7 +15,11 @@ tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +50,7 @@ SILVER_COLUMNS = (
     "pipeline_version",
 )
 
-ISSUE_PARTITIONS = ("event_date", "ingest_date")
+ISSUE_PARTITIONS = ("event_date", "ingest_date", "system")
 ISSUE_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -57,6 +61,7 @@ ISSUE_SCHEMA = T.StructType(
         T.StructField("detected_at", T.TimestampType()),
         T.StructField("event_date", T.DateType()),
         T.StructField("ingest_date", T.DateType()),
+        T.StructField("system", T.StringType()),
     ]
 )
 ISSUE_COLUMNS = (
@@ -86,6 +91,61 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) ->
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partitions: Sequence[str], owned: Column | None = None) -> None:
+    """Replace the partitions present in ``df`` and empty the others that the run owns.
+
+    ``owned`` is a condition on the partition columns: what the run would have
+    written, had its input held such rows.  A re-run over corrected input so
+    leaves no row of the earlier run.  New rows are written first; a run that
+    stops in between converges when it is restarted.
+    """
+    overwrite_partitions(df, path, partitions)
+    if owned is None:
+        return
+    spark, schema = df.sparkSession, df.schema
+    folder = F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("_folder")
+    stored = read_partitioned(spark, path, schema).where(owned).select(*partitions, folder).distinct()
+    # Empty text is stored in the NULL partition.
+    keys = [F.nullif(c, F.lit("")) if schema[c].dataType == T.StringType() else F.col(c) for c in partitions]
+    written = df.select(*[key.alias(f"_new_{c}") for key, c in zip(keys, partitions)]).distinct()
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in partitions))
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partitions]))
+    for row in stored.join(written, same, "left_anti").select("_folder").collect():
+        nothing.write.mode("overwrite").parquet(unquote(row[0]))  # Spark gives file paths as URIs
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, day_column: str, days) -> DataFrame:
+    """The stored rows of some days of a table whose first partition column is ``day_column``.
+
+    Only the folders of those days are listed; days (or a table) that don't
+    exist yet have no rows.
+    """
+    present = []
+    for day in days:
+        folder = f"{path}/{day_column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
+        try:
+            spark.read.schema(schema).parquet(folder)
+            present.append(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+
+
+def append_new(df: DataFrame, path: str, day_column: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` the table does not hold on the days of ``df``.
+
+    Earlier rows of the same day stay, and running again over the same input adds nothing.
+    """
+    days = [row[0] for row in df.select(day_column).distinct().collect()]
+    stored = read_days(df.sparkSession, path, df.schema, day_column, days).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys))
+    new = df.join(stored, same, "left_anti")
+    new.hint("rebalance", day_column).write.mode("append").partitionBy(day_column).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with a fixed schema (partition types are never inferred)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -94,15 +154,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 # -- silver -----------------------------------------------------------------
 
 
-def merge_silver(clean: DataFrame, path: str) -> None:
+def merge_silver(clean: DataFrame, path: str, owned: Column | None = None) -> None:
     """Store cleaned rows so that each ingest day's run replaces only its own rows.
 
     Partitioned by system, event day and ingest day: re-running a day (or a
     range) rewrites exactly the partitions of those ingest days, and late rows
     that fall into an older event day sit beside that day's rows instead of
-    replacing them.
+    replacing them.  For ``owned`` see ``replace_partitions``.
     """
-    overwrite_partitions(clean.select(*SILVER_DATA_COLUMNS, *SILVER_PARTITIONS), path, SILVER_PARTITIONS)
+    replace_partitions(clean.select(*SILVER_DATA_COLUMNS, *SILVER_PARTITIONS), path, SILVER_PARTITIONS, owned)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -135,7 +195,7 @@ def overwrite_silver(clean: DataFrame, path: str) -> None:
     its latest ingest day.  '' and NULL systems share one partition.
     """
     part_system = F.when(F.col("source_system") != "", F.col("source_system"))
-    rows = clean.withColumn("source_system", part_system)
+    rows = clean.withColumn("source_system", part_system).persist(StorageLevel.MEMORY_AND_DISK)
     latest = rows.groupBy("source_system", "event_date").agg(F.max("ingest_date").alias("_last_ingest"))
     keep = rows.join(
         latest,
@@ -144,9 +204,10 @@ def overwrite_silver(clean: DataFrame, path: str) -> None:
         & (rows["ingest_date"] == latest["_last_ingest"]),
         "left_semi",
     )
-    overwrite_partitions(
-        keep.select(*[f.name for f in OVERWRITE_SCHEMA.fields]), path, OVERWRITE_PARTITIONS
-    )
+    try:
+        overwrite_partitions(keep.select(*[f.name for f in OVERWRITE_SCHEMA.fields]), path, OVERWRITE_PARTITIONS)
+    finally:
+        rows.unpersist()
 
 
 def read_overwritten_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -156,28 +217,15 @@ def read_overwritten_silver(spark: SparkSession, path: str) -> DataFrame:
 # -- issues -------------------------------------------------------------------
 
 
-def store_issues(issues: DataFrame, path: str, kept: DataFrame | None = None) -> None:
-    """Persist issue rows partitioned by event day (a NULL day is its own partition).
+def store_issues(issues: DataFrame, path: str, owned: Column | None = None) -> None:
+    """Persist issue rows partitioned by event day, ingest day and system.
 
-    The ingest day is a sub-partition, so a run replaces only the issues of its
-    own ingest day(s).  A run restricted to one system passes ``kept``: the
-    stored issues of its days that belong to other systems, which are written
-    back beside the new rows.  The system stays an ordinary column, so '' and
-    NULL names read back unchanged.
+    A run restricted to one system so writes and clears that system's partitions
+    only (``owned``, see ``replace_partitions``).  '' and NULL names share a
+    partition; the name itself is also an ordinary column and reads back unchanged.
     """
-    rows = issues if kept is None else issues.unionByName(kept)
-    overwrite_partitions(rows.select(*[f.name for f in ISSUE_SCHEMA.fields]), path, ISSUE_PARTITIONS)
-
-
-def stored_issues(spark: SparkSession, path: str, days, keep: Column) -> DataFrame | None:
-    """Stored issues of ``days`` matching ``keep``, or None while the table does not exist."""
-    try:
-        stored = read_issues(spark, path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return stored.where(F.col("ingest_date").isin(list(days)) & keep)
+    rows = issues.withColumn("system", F.nullif("source_system", F.lit("")))
+    replace_partitions(rows.select(*[f.name for f in ISSUE_SCHEMA.fields]), path, ISSUE_PARTITIONS, owned)
 
 
 def read_issues(spark: SparkSession, path: str) -> DataFrame:
@@ -197,9 +245,9 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def store_quarantine(bad_lines: DataFrame, path: str) -> None:
+def store_quarantine(bad_lines: DataFrame, path: str, owned: Column | None = None) -> None:
     """Malformed lines, one partition per ingest day."""
-    overwrite_partitions(bad_lines.select(*[f.name for f in QUARANTINE_SCHEMA.fields]), path, ("ingest_date",))
+    replace_partitions(bad_lines.select(*[f.name for f in QUARANTINE_SCHEMA.fields]), path, ("ingest_date",), owned)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -208,6 +256,6 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def store_by_day(df: DataFrame, path: str, day_columns: Sequence[str]) -> None:
+def store_by_day(df: DataFrame, path: str, day_columns: Sequence[str], owned: Column | None = None) -> None:
     """Small per-day tables (run counts, alert outbox): one partition per day key."""
-    overwrite_partitions(df, path, tuple(day_columns))
+    replace_partitions(df, path, tuple(day_columns), owned)

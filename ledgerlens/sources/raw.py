@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,48 +66,43 @@ def select_days(lines: DataFrame, days: Iterable[date | str] | None = None) -> D
     return lines.where(F.col("ingest_date").isin(chosen))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing is the costly step, and a few large row groups give only a few
-    splits.  Such a scan is small by construction, so one round-robin exchange
-    buys full parallelism; a scan with enough splits is left untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_lines(spark: SparkSession, path: str, days: Iterable[date | str] | None = None) -> DataFrame:
     """Read a Parquet table of landed lines, restricted to the chosen ingest days."""
-    return spread_narrow_scan(select_days(spark.read.schema(LINE_SCHEMA).parquet(path), days))
+    return select_days(spark.read.schema(LINE_SCHEMA).parquet(path), days)
 
 
 def read_landed_files(spark: SparkSession, raw_root: str, days: Iterable[date | str]) -> DataFrame:
     """Read JSON-lines files straight from their ``event_date=<day>`` folders.
 
     Only the chosen day folders are listed and read.  ``seq`` is the line's
-    position in the scan, which is stable for an unchanged folder, and
-    ``line_no`` is not known to a text scan, so it is NULL.
+    position in the scan, which is stable for an unchanged folder.  A large file
+    is read in several blocks; ``line_no`` is the line's place in its block plus
+    the lines of the blocks before it.
     """
     chosen = _day_list(days) or []
     root = raw_root.rstrip("/")
     paths = [f"{root}/event_date={d.isoformat()}" for d in chosen]
     text = spark.read.option("basePath", root).text(paths)
     file_path = F.col("_metadata.file_path")
-    return text.select(
+    rows = text.select(
         F.monotonically_increasing_id().alias("seq"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.to_date(F.regexp_extract(file_path, r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias(
             "ingest_date"
         ),
         F.regexp_extract(file_path, r"(event_date=[^/]+/.*)$", 1).alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        rows.groupBy("file_name", "_block")
+        .agg(F.min("seq").alias("_first"), F.count("*").alias("_lines"))
+        .select("file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    )
+    # One row per block of the files read, so this side stays small beside the text.
+    numbered = rows.join(F.broadcast(blocks), ["file_name", "_block"])
+    line_no = (F.col("_before") + F.col("seq") - F.col("_first") + 1).cast("int").alias("line_no")
+    return numbered.select("seq", "ingest_date", "file_name", line_no, "line")
 
 
 def _parsed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,7 +111,8 @@ def _parsed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     The parse is projected once as its own column, and the object is taken from
     that column, so each line is tokenized once however often ``doc`` is used.
     """
-    staged = lines.select("*", J.strict_parse(F.col("line"), keys).alias("_stage"))
+    J.accept_repeated_keys(lines)
+    staged = lines.select("*", J.strict_parse(J.trimmed(F.col("line")), keys).alias("_stage"))
     return staged.select(*lines.columns, J.accepted_object(F.col("_stage")).alias("doc"))
 
 
@@ -161,8 +157,8 @@ def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "
         return F.col(f"_text_{k}")
 
     typed = {
-        "event_id": J.text_or_integer(d["event_id"], kind("event_id")),
-        "source_system": J.text_or_integer(d["source_system"], kind("source_system")),
+        "event_id": J.text_or_integer(d, "event_id", kind("event_id")),
+        "source_system": J.text_or_integer(d, "source_system", kind("source_system")),
         "metric_value": J.metric_number(d["metric_value"], kind("metric_value"), text("metric_value")),
         "event_ts": J.event_instant(d["event_ts"], kind("event_ts"), text("event_ts")),
     }
@@ -187,10 +183,10 @@ def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
     schema_version``.  Malformed and blank lines are absent and never fail the
     read.
     """
+    J.accept_repeated_keys(lines)
     extras = EXTRA_KEYS if with_extras else ()
-    staged = lines.select(
-        "seq", "ingest_date", "file_name", J.strict_parse(F.col("line"), (*REPORT_KEYS, *extras)).alias("_stage")
-    )
+    stage = J.strict_parse(J.trimmed(F.col("line")), (*REPORT_KEYS, *extras))
+    staged = lines.select("seq", "ingest_date", "file_name", stage.alias("_stage"))
     doc = J.accepted_object(F.col("_stage"))
     # Selecting records with a generator rather than a filter keeps the parse
     # in one place: a filter on the parsed object would be pushed below the

@@ -4,16 +4,17 @@
   checkpointed Parquet file sink, which commits each micro-batch exactly once,
   so a restart from the checkpoint neither loses nor repeats rows.
 * Alarm windows: batches may arrive in any order, and no accepted record may be
-  dropped as late, so the stream keeps no window state at all.  Each
-  micro-batch writes its own per-window partial sums, keyed by its batch id
-  (a replayed batch overwrites its own partials), then recomputes the alarm
-  rows of the windows it touched from all partials.  Work and storage per
-  micro-batch are bounded by the windows it touches.
+  dropped as late, so the stream keeps no watermark.  Each micro-batch adds its
+  sums to the latest totals of the days it touches and stores the result under
+  its batch id (a replayed batch replaces its own).  It reads nothing but those
+  totals, a day's number of windows at most.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ METRIC_SCHEMA = T.StructType(
         T.StructField("point_date", T.DateType()),
     ]
 )
-PARTIAL_SCHEMA = T.StructType(
+TOTAL_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
@@ -145,17 +146,24 @@ def _alarm_batch(out: StreamTables):
             touched = [r.window_date for r in partial.select("window_date").distinct().collect()]
             if not touched:
                 return
-            # Partials are partitioned by window day, then micro-batch: a replayed
-            # micro-batch overwrites exactly its own partials, and the totals of
-            # the touched days read only those days' folders.
-            lake.overwrite_partitions(partial, out.path("partials"), ("window_date", "micro_batch"))
+            # Every micro-batch stores the day's totals up to and including itself.  A
+            # replayed one starts from the same earlier totals and replaces its own.
+            earlier = lake.read_days(spark, out.path("totals"), TOTAL_SCHEMA, "window_date", touched).where(
+                F.col("micro_batch") < batch_id
+            )
+            latest = {r[0]: r[1] for r in earlier.groupBy("window_date").agg(F.max("micro_batch")).collect()}
+            of_latest = [(F.col("window_date") == day) & (F.col("micro_batch") == last) for day, last in latest.items()]
+            before = earlier.where(reduce(or_, of_latest, F.lit(False)))
+            summed = (
+                partial.unionByName(before.withColumn("micro_batch", F.lit(batch_id).cast("bigint")))
+                .groupBy("window_start", "window_end", "window_date", "micro_batch")
+                .agg(F.sum("points").cast("bigint").alias("points"), F.sum("issues_sum").alias("issues_sum"))
+            )
+            lake.overwrite_partitions(summed, out.path("totals"), ("window_date", "micro_batch"))
         finally:
             partial.unpersist()
-        all_partials = lake.read_partitioned(spark, out.path("partials"), PARTIAL_SCHEMA).where(
-            F.col("window_date").isin(touched)
-        )
-        totals = all_partials.groupBy("window_start", "window_end", "window_date").agg(
-            F.sum("points").cast("bigint").alias("points"), F.sum("issues_sum").alias("issues_sum")
+        totals = lake.read_days(spark, out.path("totals"), TOTAL_SCHEMA, "window_date", touched).where(
+            F.col("micro_batch") == batch_id
         )
         alarm_rows = totals.select(
             "window_start",

@@ -12,8 +12,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
-DECIMAL_LITERAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
-ISO_INSTANT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
+DECIMAL_LITERAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+ISO_INSTANT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 RULES = [
     ("VAL_001", lambda c: c["metric_value"] is not None and c["metric_value"] < 0),
@@ -44,7 +44,7 @@ def num(value):
         return None
     if isinstance(value, (int, float)):
         return float(value)
-    if isinstance(value, str) and DECIMAL_LITERAL.match(value):
+    if isinstance(value, str) and DECIMAL_LITERAL.fullmatch(value):
         return float(value)
     return None
 
@@ -57,7 +57,7 @@ def ts(value):
         seconds = Decimal(str(value))
     elif isinstance(value, str) and re.fullmatch(r"[0-9]+", value):
         seconds = Decimal(value)
-    elif isinstance(value, str) and ISO_INSTANT.match(value):
+    elif isinstance(value, str) and ISO_INSTANT.fullmatch(value):
         text = value.replace(" ", "T", 1)
         if text.endswith("Z"):
             text = text[:-1] + "+00:00"

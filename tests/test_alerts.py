@@ -148,6 +148,11 @@ def test_handler_job_is_idempotent(spark, batches, workdir):
     assert first == [4, 7, 6, 4, 4, 4]
     handle_alerts(batches, subs, out)
     assert sizes() == first
+    # Another batch of the same day (made up) adds its rows and leaves the earlier ones.
+    later = spark.createDataFrame([(9, utc(2025, 2, 2, 9), "prod", [record(body()), record(None)])], ENVELOPE)
+    for _ in range(2):
+        handle_alerts(later, subs, out)
+        assert sizes() == [5, 8, 7, 5, 5, 5]
 
 
 def test_redeliveries(batches):

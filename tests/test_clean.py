@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from helpers import utc
+from helpers import as_utc, utc
 from ledgerlens.operators import clean
 
 TYPED = "seq long, ingest_date date, event_id string, source_system string, metric_value double, event_ts timestamp"
@@ -15,22 +15,23 @@ def typed(spark, rows):
     )
 
 
-def test_keeps_latest_version(spark):
-    df = typed(spark, [("ev1", "crm", 100.0, utc(2024, 1, 15, 10)), ("ev1", "crm", 200.0, utc(2024, 1, 15, 12))])
-    out = clean.keep_latest(df).collect()
-    assert len(out) == 1 and out[0].metric_value == 200.0
+def test_latest_time_wins_whatever_the_value(spark):
+    versions = [(9.5, utc(2024, 1, 15, 7)), (0.25, utc(2024, 1, 15, 21)), (31.0, utc(2024, 1, 14, 23))]
+    out = clean.keep_latest(typed(spark, [("inv-7", "pos", *v) for v in versions] + [("inv-8", "pos", 4.0, None)]))
+    assert sorted((r.event_id, r.metric_value) for r in out.collect()) == [("inv-7", 0.25), ("inv-8", 4.0)]
 
 
-def test_normalize_lowercases_source(spark):
-    df = typed(spark, [("ev1", "CRM", 100.0, utc(2024, 1, 15))])
-    assert clean.normalize_source(df).first().source_system == "crm"
+def test_names_lose_outer_spaces_and_case(spark):
+    names = {"  Point of SALE ": "point of sale", "LOGÍSTICA": "logística", "pos\t": "pos\t", "   ": "", None: None}
+    df = typed(spark, [(str(i), name, 1.0, None) for i, name in enumerate(names)])
+    assert [r.source_system for r in clean.normalize_source(df).orderBy("seq").collect()] == list(names.values())
 
 
-def test_metadata_columns_added(spark):
-    df = clean.stamp_lineage(typed(spark, [("ev1", "crm", 100.0, utc(2024, 1, 15))]), "2024-01-16T00:00:00Z")
-    row = df.first()
-    assert row.event_date == DAY and row.pipeline_version == "1.0.0"
-    assert row.processed_at.astimezone().timestamp() == utc(2024, 1, 16).timestamp()
+def test_event_day_is_the_utc_day(spark):
+    stamped = clean.stamp_lineage(typed(spark, [("a", "pos", 1.0, utc(2024, 2, 29, 23, 59)), ("b", "pos", 1.0, None)]), "2024-03-02T04:05:06Z", "9.9")
+    rows = stamped.orderBy("seq").collect()
+    assert [r.event_date for r in rows] == [date(2024, 2, 29), None]
+    assert {(as_utc(r.processed_at), r.pipeline_version) for r in rows} == {(utc(2024, 3, 2, 4, 5, 6), "9.9")}
 
 
 def test_ties_resolve_independently_of_input_order(spark):

@@ -185,6 +185,35 @@ def test_rerun_over_changed_input_hides_partitions_it_no_longer_writes(spark, la
     assert systems == {"crm"}
 
 
+def test_rerun_over_corrected_input_leaves_no_old_row(spark, workdir):
+    # Made-up landings; the correction drops every faulty line, with awkward system names among them.
+    good = line("a", "crm", 1.0, "2024-01-15T01:00:00Z")
+    bad = [line(str(i), s, -1.0, "2024-01-15T02:00:00Z") for i, s in enumerate(["erp", "O'K 100%", "tab\\there", " "])]
+    paths = LakePaths(workdir)
+    later = (D2, line("z", "erp", -5.0, "2024-01-15T03:00:00Z"))
+    ingest.backfill_days(lines_df(spark, [(D1, x) for x in [good, *bad, "{broken"]] + [later]), D1, D2, paths)
+    assert lake.read_silver(spark, paths.silver).count() == 6
+    ingest.daily_ingest(lines_df(spark, [good]), D1, paths)
+    assert sorted(r.event_id for r in lake.read_silver(spark, paths.silver).collect()) == ["a", "z"]
+    assert [r.event_id for r in lake.read_issues(spark, paths.issues).collect()] == ["z"]
+    assert lake.read_quarantine(spark, paths.quarantine).count() == 0
+    assert [r.execution_date for r in spark.read.parquet(paths.outbox).select(F.col("execution_date").cast("string")).collect()] == ["2024-01-16"]
+
+
+def test_rerun_of_one_system_touches_no_file_of_another(spark, landed, workdir):
+    paths = LakePaths(workdir)
+    ingest.backfill_days(landed, D1, D2, paths)
+
+    def files():
+        return {r[0] for r in spark.read.parquet(paths.issues).where("system IS NULL OR system <> 'erp'").select("_metadata.file_path").collect()}
+
+    before = files()
+    fixed = lines_df(spark, [(D1, line("c", "erp", 3.0, "2024-01-15T03:00:00Z"))])
+    ingest.daily_ingest(fixed, D1, paths, source_system=" ERP")
+    assert files() == before
+    assert lake.read_issues(spark, paths.issues).where("source_system = 'erp'").count() == 0
+
+
 def test_run_partitions_with_awkward_names(spark, workdir):
     # Made-up system names with a quote, a backslash and a tab.
     names = ["O'K", "back\\\\slash", "tab\\there", "  "]

@@ -150,6 +150,22 @@ def test_reads_landed_day_folders(spark, workdir):
         ("2024-01-15", "event_date=2024-01-15/ingest-000.jsonl", "record"),
     ]
     assert [r.event_id for r in raw.records(lines).collect()] == ["a"]
+    assert [(r.line_no, r.line) for r in raw.quarantine(lines).collect()] == [(2, "{broken")]
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, workdir):
+    import os
+
+    folder = workdir.removeprefix("file:") + "/event_date=2024-01-15"
+    os.makedirs(folder)
+    with open(f"{folder}/a.jsonl", "w", encoding="utf-8") as handle:
+        handle.writelines(f"{i}\n" for i in range(1, 3001))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = raw.read_landed_files(spark, os.path.dirname(folder), ["2024-01-15"])
+        assert lines.where("line_no <> CAST(line AS INT)").count() == 0 and lines.count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_instants_at_the_edges_of_the_range(spark):

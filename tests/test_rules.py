@@ -20,7 +20,7 @@ def clean_rows(spark, rows):
 
 
 def ids(df):
-    return sorted((r.event_id, r.rule_id) for r in df.collect())
+    return sorted(((r.event_id, r.rule_id) for r in df.collect()), key=str)
 
 
 def test_value_thresholds(spark):
@@ -33,13 +33,10 @@ def test_one_row_can_break_four_rules(spark):
     assert sorted(r.rule_id for r in rules.find_issues(df).collect()) == ["VAL_001", "VAL_002", "VAL_003", "VAL_005"]
 
 
-def test_basic_cases(spark):
-    neg = clean_rows(spark, [("ev1", "crm", -10.0, utc(2024, 1, 15))])
-    assert "VAL_001" in {r.rule_id for r in rules.find_issues(neg).collect()}
-    no_id = clean_rows(spark, [(None, "crm", 100.0, utc(2024, 1, 15))])
-    assert "VAL_002" in {r.rule_id for r in rules.find_issues(no_id).collect()}
-    fine = clean_rows(spark, [("ev1", "crm", 100.0, utc(2024, 1, 15))])
-    assert rules.find_issues(fine).count() == 0
+def test_rules_judge_each_row_alone(spark):
+    df = clean_rows(spark, [("n-1", "pos", -0.5, None), (None, "pos", 12.0, utc(2024, 1, 15)), ("n-3", "pos", 3.0, utc(2024, 1, 15))])
+    assert ids(df := rules.find_issues(df)) == sorted([("n-1", "VAL_001"), ("n-1", "VAL_005"), (None, "VAL_002")], key=str)
+    assert {r.source_system for r in df.collect()} == {"pos"}
 
 
 def test_empty_id_and_tab_name_pass(spark):
