@@ -120,18 +120,13 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType, day_column:
     Only the folders of those days are listed; days (or a table) that don't
     exist yet have no rows.
     """
-    present = []
-    for day in days:
-        folder = f"{path}/{day_column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
-        try:
-            spark.read.schema(schema).parquet(folder)
-            present.append(folder)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    if not present:
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat() for day in days)
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{day_column}={{{names}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present)
 
 
 def append_new(df: DataFrame, path: str, day_column: str, keys: Sequence[str]) -> None:
