@@ -25,7 +25,7 @@ from ledgerlens.sources import raw
 COUNT_COLUMNS = ("ingest_date", "lines", "blank_lines", "quarantined", "records", "clean_rows", "issues")
 
 
-def _survivor_key() -> Column:
+def survivor_key() -> Column:
     """A struct whose minimum is the version to keep (same order as ``keep_latest``)."""
     ts, value, system = F.col("event_ts"), F.col("metric_value"), F.col("source_system")
     return F.struct(
@@ -54,7 +54,7 @@ def run_counts(
         "ingest_date", "kind", "seq", *raw.REPORT_KEYS
     ).withColumn("_id", F.when(F.col("kind") == raw.RECORD, F.col("event_id")))
     groups = typed.groupBy("ingest_date", "kind", "_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min(_survivor_key()).alias("best")
+        F.count(F.lit(1)).alias("n"), F.min(survivor_key()).alias("best")
     )
     survivors = groups.select(
         "ingest_date",

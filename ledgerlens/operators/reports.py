@@ -9,6 +9,7 @@ systems x days rows.  Averages and percentages are exact (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.exact import SUM_SCALE, rounded_mean, rounded_percent, to_units
 from ledgerlens.operators.clean import normalize_name
+from ledgerlens.operators.rules import Rule, violation_count
 
 OUTLIER_LIMIT = 1_000_000
 # Doubles from here on hold no fractions; they are summed as doubles, all others exactly.
@@ -194,3 +196,52 @@ def system_spellings(records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
         .select("raw_source_system", normalize_name(F.col("raw_source_system")).alias("source_system"), "records")
     )
+
+
+def system_scorecard(silver: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per system (NULL is one too) over all event days.
+
+    Counts its days without rows, rows, late rows, days by health status, rule
+    violations, and the days on which its average differs from another system's.
+    """
+    dated = on_day(silver, None)
+    rows = dated.groupBy("source_system").agg(
+        F.count_if(F.col("ingest_date") > F.col("event_date")).alias("late_records"),
+        F.sum(violation_count(rules)).cast("bigint").alias("issues"),
+    )
+    status = F.col("health_status")
+    days = (
+        daily_health(dated, ordered=False)
+        .groupBy("source_system")
+        .agg(
+            F.min("event_date").alias("first_day"),
+            F.max("event_date").alias("last_day"),
+            F.count("*").alias("_days"),
+            F.sum("record_count").cast("bigint").alias("records"),
+            *[F.count_if(status == name.upper()).alias(f"{name}_days") for name in ("ok", "warning", "critical")],
+        )
+    )
+    apart = divergence(system_pairs(daily_averages(dated)), ordered=False)
+    diverging = (
+        apart.select("event_date", F.explode(F.array("system_a", "system_b")).alias("_diverging"))
+        .groupBy("_diverging")
+        .agg(F.count_distinct("event_date").alias("diverging_days"))
+    )
+    rows = rows.withColumnRenamed("source_system", "_system")
+    return (
+        days.join(rows, F.col("source_system").eqNullSafe(F.col("_system")))
+        .join(diverging, F.col("source_system") == F.col("_diverging"), "left")
+        .select(
+            "source_system",
+            "first_day",
+            "last_day",
+            (F.datediff("last_day", "first_day") + 1 - F.col("_days")).cast("bigint").alias("missing_days"),
+            "records",
+            "late_records",
+            "ok_days",
+            "warning_days",
+            "critical_days",
+            "issues",
+            F.coalesce("diverging_days", F.lit(0)).cast("bigint").alias("diverging_days"),
+        )
+    )

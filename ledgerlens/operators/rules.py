@@ -86,6 +86,11 @@ def violation_count(rules: Sequence[Rule]) -> Column:
     return F.size(_violations(rules))
 
 
+def violated_rules(rules: Sequence[Rule]) -> Column:
+    """The ids of the rules a row violates, in ascending order."""
+    return F.array_sort(F.transform(_violations(rules), lambda issue: issue["rule_id"]))
+
+
 def find_issues(
     clean: DataFrame,
     rules: Iterable[Rule] | None = None,

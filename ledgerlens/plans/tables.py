@@ -87,3 +87,9 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned = clean_ops.clean_events(records(spark, data_dir), None)
     return cleaned.withColumn("source_system", F.nullif("source_system", F.lit("")))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that its rows are computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
