@@ -73,6 +73,28 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def delivered(published: DataFrame, environment: str) -> DataFrame:
+    """Published alerts as delivery batches of one record, received at 02:00 UTC the day after their date."""
+    day = F.unix_date(F.to_date("execution_date"))
+    received = F.timestamp_seconds((day + 1).cast("bigint") * 86_400 + 7_200)
+    severity = F.struct(F.lit("String").alias("Type"), F.col("severity_attribute").alias("Value"))
+    envelope = F.struct(
+        F.concat_ws("/", "execution_date", "source_system").alias("MessageId"),
+        F.lit(EVENT_NAME).alias("TopicArn"),
+        F.col("subject").alias("Subject"),
+        F.col("message").alias("Message"),
+        received.alias("Timestamp"),
+        F.struct(severity.alias("severity")).alias("MessageAttributes"),
+    )
+    record = F.struct(F.lit(EVENT_NAME).alias("EventSource"), envelope.alias("Sns"))
+    return published.select(
+        day.cast("bigint").alias("batch_id"),
+        received.alias("received_at"),
+        F.lit(environment).alias("environment"),
+        F.array(record).alias("records"),
+    )
+
+
 # -- checking delivered records -------------------------------------------------
 #
 # Each record's message is parsed once, inside a ``transform`` over the batch's

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.json_values import utc_date
 from ledgerlens.operators import alarms
 from ledgerlens.operators import alerts as alert_ops
-from ledgerlens.plans import tables
+from ledgerlens.plans import tables, validation
 from ledgerlens.plans.handler import AlertTables, handle_alerts, store_history
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources import lake
@@ -86,6 +86,9 @@ WHERE s.severity_filter IS NULL OR len(s.severity_filter) = 0
    OR coalesce(list_contains(s.severity_filter, a.severity), false)
 """
 
+OUTBOX_SCHEMA = "message string, subject string, severity_attribute string, execution_date string, source_system string"
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.parse_alerts(tables.envelopes(spark, data_dir))
 
@@ -167,7 +170,50 @@ def alarm_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods where the alarm state changes, each stored once as a notification and read back."""
     path = scratch_folder(spark, "alarm-notifications")
-    changes = alarms.alarm_transitions(alarm_windows(spark, data_dir))
+    return _stored_notifications(alarm_windows(spark, data_dir), path)
+
+
+def _stored_notifications(windows: DataFrame, path: str) -> DataFrame:
+    """Add the state changes that the table at ``path`` does not hold yet; the table read back."""
+    changes = alarms.alarm_transitions(windows)
     rows = changes.withColumn("window_date", utc_date(F.col("window_start")))
     lake.append_new(rows, path, "window_date", ("window_start", "new_state"))
-    return lake.read_partitioned(spark, path, rows.schema).select(*changes.columns)
+    return lake.read_partitioned(windows.sparkSession, path, rows.schema).select(*changes.columns)
+
+
+def daily_run_to_alarm(
+    spark: SparkSession, data_dir: str, environment: str = "prod", root: str | None = None
+) -> DataFrame:
+    """What becomes of every daily run's alert: its subscribers, and the alarm window of its metric point.
+
+    Alerts are published to the outbox and received at 02:00 UTC on the day after their
+    execution date.  All tables lie under ``root`` (a new folder by default); running
+    again over the same input adds nothing to them.
+    """
+    out = AlertTables(root or scratch_folder(spark, "run-to-alarm"))
+    lake.store_by_day(
+        alert_ops.encode_alerts(validation.alerts_raise(spark, data_dir)), out.path("outbox"), ("execution_date", "source_system")
+    )
+    outbox = lake.read_partitioned(spark, out.path("outbox"), OUTBOX_SCHEMA)
+    handle_alerts(alert_ops.delivered(outbox, environment), tables.subscriptions(spark, data_dir), out)
+
+    points = lake.read_partitioned(spark, out.path("metric_points"), "ts timestamp, value double, received_date date")
+    windows = alarms.alarm_windows(points)
+    _stored_notifications(windows, out.path("notifications"))
+    deliveries = lake.read_partitioned(spark, out.path("deliveries"), "batch_id bigint, subscription_id string, received_date date")
+    subscribers = deliveries.groupBy("batch_id").agg(F.sort_array(F.collect_list("subscription_id")).alias("subscriptions"))
+    handled = out.read_history(spark)
+    in_window = (F.col("handled_at") >= F.col("window_start")) & (F.col("handled_at") < F.col("window_end"))
+    same_day = utc_date(F.col("handled_at")) == utc_date(F.col("window_start"))
+    return (
+        handled.join(subscribers, "batch_id", "left")
+        .join(windows, same_day & in_window)
+        .select(
+            "execution_date",
+            "issues_count",
+            "severity",
+            F.coalesce("subscriptions", F.array().cast("array<string>")).alias("subscriptions"),
+            "window_start",
+            "alarm",
+        )
+    )
