@@ -1,16 +1,16 @@
 """Secrets in whole texts, confirmed by their structure.
 
 Three plain patterns find assignments such as ``password = ...``, access key ids and
-long hexadecimal strings.  Beyond those, every long run of base64 or hexadecimal
-characters is decoded and parsed: it is reported as a private key only if its
-nested DER lengths and fields are those of a key encoding, and as a signed token
-only if its header is JSON that names a signature algorithm.
+long hexadecimal strings.  Beyond those, every run of base64 or hexadecimal characters
+that begins like a key is decoded and parsed, over line ends (real or escaped) and
+indentation.  The outer length of the key says where it ends, and it is reported only
+if its nested DER lengths and fields are those of a key encoding.  A signed token is
+reported only if its header is JSON that names a signature algorithm.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -23,8 +23,15 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]*)\.[A-Za-z0-9_-]+")
-#: Runs that may hold an encoded key, over several lines if need be.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where an encoded key may start: DER's first byte or OpenSSH's first word, in base64 or hexadecimal digits.
+KEY_START = re.compile(
+    r"(?:(?<![A-Za-z0-9+/\\])|(?<=\\[nrt])|(?<=\\)(?![nrt]))"
+    r"(?=M|30|b3BlbnNzaC1rZXkt|6[Ff]70656[Ee])[A-Za-z0-9+/]{16,}"
+)
+#: The next characters of a run, on the same line or after a line end and indentation.
+PIECE = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*)?([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
+OPENSSH = b"openssh-key-v1\0"
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -54,7 +61,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is an RSA, elliptic-curve or PKCS #8 private key in DER, or one in OpenSSH's format."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         return True
     outer = der_items(data)
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
@@ -77,14 +84,72 @@ def is_signed_header(encoded: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(run: str) -> bytes:
-    run = re.sub(r"\s", "", run).rstrip("=")
+def _decoded(run: str, as_hex: bool) -> bytes:
     try:
+        if as_hex:
+            return bytes.fromhex(run[: len(run) // 2 * 2])
+        run = run[:-1] if len(run) % 4 == 1 else run
         return base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-    except binascii.Error:
+    except ValueError:
         return b""
 
 
+def _run(text: str, at: int, most: int | None = None) -> tuple[str, int]:
+    """Up to ``most`` characters of the run that starts at ``at``, and where they end."""
+    pieces, size, end = [], 0, at
+    while (most is None or size < most) and (piece := PIECE.match(text, end)):
+        taken = piece[1] if most is None else piece[1][: most - size]
+        pieces.append(taken)
+        size, end = size + len(taken), piece.start(1) + len(taken)
+    return "".join(pieces), end
+
+
+def _der_size(head: bytes) -> int:
+    """Bytes of the sequence that starts with ``head``; 0 unless its first field is a number, as in every key."""
+    digits = max(0, head[1] - 0x80)
+    if head[0] != SEQUENCE or head[1] == 0x80 or digits > 4 or head[2 + digits] != INTEGER:
+        return 0
+    return 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of a key in OpenSSH's format; 0 if its lengths exceed ``data``."""
+    at = len(OPENSSH)
+
+    def number() -> int:
+        return int.from_bytes(data[at : at + 4], "big")
+
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + number()
+    keys = number()
+    at += 4
+    for _ in range(min(keys, len(data)) + 1):  # public keys, and the private part
+        if at + 4 > len(data):
+            return 0
+        at += 4 + number()
+    return at if at <= len(data) else 0
+
+
+def key_end(text: str, start: int) -> int | None:
+    """Where the private key that is encoded from ``start`` on ends; ``None`` if there is none."""
+    as_hex = text[start] in "36"
+    head = _decoded(_run(text, start, 40)[0], as_hex)
+    if len(head) < 16:
+        return None
+    if head.startswith(OPENSSH):
+        run, end = _run(text, start)
+        size = _openssh_size(_decoded(run, as_hex))
+        if not size:  # cut short, but still a key's beginning
+            return end
+    else:
+        size = _der_size(head)
+    needed = 2 * size if as_hex else -(-4 * size // 3)
+    run, end = _run(text, start, needed)
+    if not size or len(run) < needed or not is_private_key(_decoded(run, as_hex)):
+        return None
+    return end if as_hex else PADDING.match(text, end).end()
+
+
 def base_spans(text: str) -> list[Span]:
     """(start, kind, end) of what the plain patterns find, in code points."""
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -95,11 +160,12 @@ def base_spans(text: str) -> list[Span]:
 def confirmed_spans(text: str) -> list[Span]:
     """(start, kind, end) of encoded keys and signed tokens."""
     found = [(m.start(), "signed_token", m.end()) for m in TOKEN.finditer(text) if is_signed_header(m[1])]
-    for match in ENCODED.finditer(text):
-        run = match[0]
-        as_hex = bytes.fromhex(run) if len(run) % 2 == 0 and re.fullmatch(r"[0-9A-Fa-f]+", run) else b""
-        if is_private_key(as_hex) or is_private_key(_decoded(run)):
-            found.append((match.start(), "private_key", match.end()))
+    at = 0
+    while match := KEY_START.search(text, at):
+        end = key_end(text, match.start())
+        if end:
+            found.append((match.start(), "private_key", end))
+        at = end or match.end()
     return found
 
 

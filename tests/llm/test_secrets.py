@@ -45,6 +45,20 @@ def test_keys_and_tokens_are_confirmed_by_their_structure():
         assert [kind for _, kind, _ in secrets.confirmed_spans(text)] == kinds, text
 
 
+def test_keys_end_where_their_length_says():
+    """The keys are made up; each is laid out as files and settings hold them."""
+    key = base64.b64encode(made_up_key()).decode().rstrip("=")
+    openssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b""))
+    openssh += (1).to_bytes(4, "big") + b"".join(len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"k" * 136))
+    for encoded in (key, made_up_key().hex(), base64.b64encode(openssh).decode().rstrip("=")):
+        lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+        for between in ("", "\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            wrapped = between.join(lines)
+            for before, after in (("", "\nThen more words"), ("key: |\n    ", "\n    next: 1"), ('"-----BEGIN-----\\n', '\\n-----END-----\\n"'), ("ab" * 32 + "\n", "")):
+                text = before + wrapped + after
+                assert secrets.confirmed_spans(text) == [(len(before), "private_key", len(before + wrapped))], text
+
+
 def test_tables(spark):
     text = "password=longenough1 and " + "ab12" * 8
     docs = documents(spark, [*odd_texts(), (50, text, "web")])
