@@ -44,37 +44,50 @@ def _let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
+def _running(values: Column) -> Column:
+    """Sums of the values up to each place, in as many passes as the length has binary digits."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int")), lambda i: F.pow(F.lit(2), i).cast("int"))
+
+    def add(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda x, i: (x + F.coalesce(F.get(sums, i - step), F.lit(0).cast("bigint"))) % PRIME)
+
+    return F.aggregate(steps, values, add)
+
+
 def _holed(words: Column) -> Column:
-    """One key per line and hole, from the pairs of neighbouring words and the hole's own neighbours.
+    """One key per line and hole, from the words before and after the hole in their order.
 
-    The hole takes the place of a word, or stands between two words.
+    The hole takes the place of a word, or stands between two words.  Words before it are
+    hashed with their distance from the start of the line, words after it with that from
+    the end, so that a word more or less in the hole changes neither.
     """
+    n = F.size(words)
 
-    def hashed(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(PRIME))
+    def hashed(side: str, place: Column, word: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(side), place, word), F.lit(PRIME))
 
-    def keys(padded: Column, pairs: Column, whole: Column) -> Column:
-        def key(size: Column, rest: Column, left: Column, right: Column) -> Column:
-            return F.xxhash64(size, F.pmod(rest + hashed(F.lit("hole"), left, right), F.lit(PRIME)))
+    def keys(after: Column, before: Column) -> Column:
+        """``after``: hashes from the end; ``before``: what the sum of those gains when the words up to a place count from the start."""
+        whole = F.aggregate(after, F.lit(0).cast("bigint"), lambda a, x: (a + x) % PRIME)
 
-        n = F.size(words)
-        replaced = F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: key(n, whole - F.get(pairs, i) - F.get(pairs, i + 1), F.get(padded, i), F.get(padded, i + 2)),
-        )
-        between = F.transform(
-            F.sequence(F.lit(0), n), lambda i: key(n + 1, whole - F.get(pairs, i), F.get(padded, i), F.get(padded, i + 1))
-        )
-        return F.array_distinct(F.concat(replaced, between))
+        def key(size: Column, i: Column, rest: Column) -> Column:
+            return F.xxhash64(size, i, F.pmod(rest, F.lit(PRIME)))
+
+        def with_whole(total: Column) -> Column:
+            def gained(i: Column) -> Column:
+                return F.coalesce(F.get(before, i - 1), F.lit(0).cast("bigint"))
+
+            replaced = F.transform(F.sequence(F.lit(0), n - 1), lambda i: key(n, i, total + gained(i) - F.get(after, i)))
+            between = F.transform(F.sequence(F.lit(0), n), lambda i: key(n + 1, i, total + gained(i)))
+            return F.concat(replaced, between)
 
-    def with_pairs(padded: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), F.size(words)), lambda i: hashed(F.get(padded, i), F.get(padded, i + 1)))
-        return _let(pairs, lambda found: _let(total(found), lambda whole: keys(padded, found, whole)))
+        return _let(whole, with_whole)
 
-    def total(pairs: Column) -> Column:
-        return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda a, x: (a + x) % PRIME)
+    def with_after(after: Column) -> Column:
+        gains = F.transform(words, lambda word, i: F.pmod(hashed("before", i, word) - F.get(after, i), F.lit(PRIME)))
+        return _let(gains, lambda found: _let(_running(found), lambda before: keys(after, before)))
 
-    return _let(F.concat(F.array(F.lit("")), words, F.array(F.lit(""))), with_pairs)
+    return _let(F.transform(words, lambda word, i: hashed("after", n - i, word)), with_after)
 
 
 def one_edit_apart(left: Column, right: Column) -> Column:

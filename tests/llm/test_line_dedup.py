@@ -57,6 +57,13 @@ def test_lines_go_if_an_earlier_one_is_equal_or_one_edit_away(spark):
     assert rows_of(result) == plain(texts)
 
 
+def test_a_reordered_line_does_not_hide_a_near_copy(spark):
+    lines = ["| red | blue | green | 5 |", "| blue | red | green | 5 |", "| blue | red | green | 7 |"]
+    texts = [(i, line, "web") for i, line in enumerate(lines)]
+    result = drop_repeated_lines(documents(spark, texts)).select("doc_id", "text", "n_lines", "n_removed")
+    assert rows_of(result) == plain(texts) == [(0, lines[0], 1, 0), (1, lines[1], 1, 0), (2, "", 1, 1)]
+
+
 def test_odd_rows_keep_their_columns_and_number(spark):
     docs = documents(spark, odd_texts()).selectExpr("*", "'old' AS n_lines")
     result = drop_repeated_lines(docs)
