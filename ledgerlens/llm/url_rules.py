@@ -109,7 +109,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked_globs: list[str])
     with A-Z in lower case; the path runs on to ``?``, ``#`` or the end.  Both are
     empty for a null address or one without ``://``.  The longest rule that fits
     decides; of equally long ones, the one listed first.  Without a rule, an
-    address is blocked if it matches one of ``blocked_globs`` and else allowed.
+    address is blocked if it matches one of ``blocked_globs`` and else allowed; for these,
+    a host without a path is the same address as with ``/``.
 
     Returns one row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` (null if none
     fits) and ``verdict``.
@@ -125,6 +126,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked_globs: list[str])
         fits = found[:, : 2 * len(ranked)].reshape(len(found), len(ranked), 2).any(axis=2)
         first = np.where(fits.any(axis=1), fits.argmax(axis=1) if ranked else 0, len(ranked))
         blocked = found[:, 2 * len(ranked) :].any(axis=1)
+        bare = np.flatnonzero((hosts != "") & (paths == ""))
+        blocked[bare] |= GlobSet(blocked_globs).match([f"{host}/".encode() for host in hosts.iloc[bare]]).any(axis=1)
         verdict = np.where(first < len(ranked), verdicts[first], np.where(blocked, "block", "allow"))
         return pd.DataFrame({"rule": texts[first], "verdict": verdict})
 

@@ -41,6 +41,14 @@ def test_addresses(spark):
     assert {r.verdict for r in judge_urls(pages, [], []).collect()} == {"allow"}
 
 
+def test_blocked_hosts_need_no_path(spark):
+    urls = ["https://bigcasino.net", "https://bigcasino.net/", "https://site.xxx?x=1", "https://site.xxx#a", "https://a.net", "none", "https://a.org"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = judge_urls(pages, RULES, ["*casino*/**", "*.xxx/**", "*.org/**"]).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * 4 + ["allow"] * 2 + ["block"]
+    assert [r.path for r in found] == ["", "/", *[""] * 5] and {r.rule for r in found} == {None}
+
+
 def test_globs_match_like_regular_expressions():
     draw = random.Random(4)
     globs = ["".join(draw.choice(["a", "b", "/", "*", "**", "é"]) for _ in range(draw.randrange(1, 9))) for _ in range(150)]
