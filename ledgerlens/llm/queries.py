@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    alignment,
     bpe,
     line_dedup,
     mixing,
@@ -42,7 +43,11 @@ TOXICITY_FOLDS, TOXICITY_HELD_OUT = 4, 2
 
 def vocabulary_path() -> str:
     """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return _tokenizer_file("word_bpe_49k.json")
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +119,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, and digests of their ids and of the text decoded from them."""
     return bpe.token_digests(_table(spark, data_dir, "documents"), vocabulary_path())
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary overlap in every document."""
+    docs = _table(spark, data_dir, "documents")
+    return alignment.align_documents(docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
