@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -40,8 +41,14 @@ from ledgerlens.llm.storage import stored
 
 #: A segment starts with a space or line end after another character and runs to the next one.
 SEGMENT = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+#: A text without these is cut at each space and line end, unless two of them meet.
+OTHER_SPACES = re.compile(r"[\0\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Characters whose classes all versions of Unicode agree on.
+SETTLED = re.compile("[\0-\u024f]*")
 #: SentencePiece's sign for a space; a text that holds it can't be told from one with a space.
 SPACE = "▁"
+#: How a byte-level BPE splits texts before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of the documents that are aligned at once.
 GROUP_CHARACTERS = 1 << 24
 #: Characters that are encoded at once.
@@ -56,34 +63,52 @@ class Vocabulary:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.inner = np.array([f"{i}," for i in range(len(tokens))], object)
+
+
+def _written(vocabulary: Vocabulary, end: str) -> np.ndarray:
+    """Each id followed by a comma, and all of them again followed by ``end``."""
+    return np.array([f"{i}{sign}" for sign in (",", end) for i in range(len(vocabulary.tokens))], object)
+
+
+def _in_rank_order(spec: dict) -> bool:
+    """Whether merges make their tokens in the order of the ids, so that ids serve as ranks."""
+    vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    made = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+    return made == sorted(made) and len(made) + 256 == len(vocabulary)
 
 
 class TokenizerPair:
     """Both tokenizers, and their vocabularies as bytes."""
 
     def __init__(self, byte_level: str, pieces: str):
+        with open(byte_level, encoding="utf-8") as file:
+            spec = json.load(file)
         self.first = tokenizers.Tokenizer.from_file(byte_level)
         self.first.encode_special_tokens = True
         self.first.no_truncation()
         self.first.no_padding()
         of_character = {c: b for b, c in byte_characters().items()}
-        added = {int(t["id"]) for t in json.loads(self.first.to_str())["added_tokens"]}
+        added = {t["id"] for t in spec["added_tokens"]}
         texts = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
         self.a = Vocabulary([t.encode() if i in added else bytes(of_character[c] for c in t) for i, t in enumerate(texts)])
         self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.b = Vocabulary([self._piece(i) for i in range(self.second.get_piece_size())])
+        self.signs = _written(self.a, "|"), _written(self.b, ";")
+        ranks = {token: i for i, token in enumerate(self.a.tokens) if i not in added}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if _in_rank_order(spec) else None
 
     def _piece(self, number: int) -> bytes:
         text = self.second.id_to_piece(number)
         return bytes([int(text[3:-1], 16)]) if self.second.is_byte(number) else text.replace(SPACE, " ").encode()
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of A and B for a text that starts with a space; None if either's bytes are not the text's."""
-        a = self.first.encode(text, add_special_tokens=False).ids
+        """Ids of A and B for a text that starts with a space; None if B's bytes are not the text's."""
+        if self.fast and SETTLED.fullmatch(text):
+            a = self.fast.encode_ordinary(text)
+        else:
+            a = self.first.encode(text, add_special_tokens=False).ids
         b = self.second.encode(text[1:], num_threads=1)
-        whole = text.encode()
-        if b"".join(map(self.a.tokens.__getitem__, a)) != whole or b"".join(map(self.b.tokens.__getitem__, b)) != whole:
+        if b"".join(map(self.b.tokens.__getitem__, b)) != text.encode():  # A works on bytes and keeps them
             return None
         return np.array(a, np.int64), np.array(b, np.int64)
 
@@ -137,11 +162,9 @@ def _align(pair: TokenizerPair, ids: tuple[np.ndarray, np.ndarray], ends: np.nda
 def _group_texts(pair: TokenizerPair, ids, groups, counts: np.ndarray) -> list[bytes]:
     """The groups of each segment as ``a1,a2|b1;``, written in one go and cut at the segments' ends."""
     written = []
-    for vocabulary, numbers, group, end in zip((pair.a, pair.b), ids, groups, "|;"):
-        words = vocabulary.inner[numbers]
-        last = np.flatnonzero(np.diff(group, append=-1))
-        words[last] = [w[:-1] + end for w in words[last]]
-        written.append(words)
+    for signs, vocabulary, numbers, group in zip(pair.signs, (pair.a, pair.b), ids, groups):
+        last = np.diff(group, append=-1) != 0
+        written.append(signs[numbers + len(vocabulary.tokens) * last])
     order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
     words = np.concatenate(written)[order].tolist()
     sizes = np.cumsum([0, *map(len, words)])
@@ -162,36 +185,44 @@ def _alone(pair: TokenizerPair, segment: str, with_texts: bool) -> Aligned:
 def align_segments(pair: TokenizerPair, segments: list[str], with_texts: bool = False) -> Aligned:
     """Align distinct segments, joined to long texts for encoding."""
     done: list[Aligned] = []
-    chunk: list[str] = []
-    size = 0
+    order: list[int] = []
 
-    def finish() -> None:
-        ids = pair.encode("".join(chunk)) if chunk else None
+    def finish(chunk: list[int]) -> None:
+        some = [*map(segments.__getitem__, chunk)]
+        ids = pair.encode("".join(some))
         if ids is not None:
-            done.append(_align(pair, ids, np.cumsum([len(s.encode()) for s in chunk]), with_texts))
+            done.append(_align(pair, ids, np.cumsum([*map(len, map(str.encode, some))]), with_texts))
         else:
-            done.extend(_alone(pair, s, with_texts) for s in chunk)
-        chunk.clear()
+            done.extend(_alone(pair, s, with_texts) for s in some)
+        order.extend(chunk)
 
-    for segment in segments:
+    chunks: dict[bool, list[int]] = {True: [], False: []}
+    sizes = {True: 0, False: 0}
+    for i, segment in enumerate(segments):
+        settled = segment.isascii() or SETTLED.fullmatch(segment) is not None
         # At the end of a text spaces are encoded in another way than before a word.
-        whole = segment[0] == " " or chunk
-        if whole and not segment[-1].isspace() and SPACE not in segment:
-            chunk.append(segment)
-            size += len(segment)
-            if size >= CHUNK:
-                finish()
-                size = 0
-        else:
-            finish()
+        if segment[-1].isspace() or (not settled and SPACE in segment) or not (segment[0] == " " or chunks[settled]):
             done.append(_alone(pair, segment, with_texts))
-            size = 0
-    finish()
+            order.append(i)
+            continue
+        chunks[settled].append(i)
+        sizes[settled] += len(segment)
+        if sizes[settled] >= CHUNK:
+            finish(chunks[settled])
+            chunks[settled], sizes[settled] = [], 0
+    for chunk in chunks.values():
+        if chunk:
+            finish(chunk)
+    if not done:
+        return Aligned(np.zeros(0, bool), np.zeros((0, 4), np.int64), np.zeros(0, np.int64), [])
+    place = np.argsort(order)
+    counts, texts = np.concatenate([d.counts for d in done]), [t for d in done for t in d.texts]
+    links = spans((np.cumsum(counts[:, 3]) - counts[:, 3])[place], counts[place, 3])
     return Aligned(
-        np.concatenate([np.zeros(0, bool), *(d.valid for d in done)]),
-        np.concatenate([np.zeros((0, 4), np.int64), *(d.counts for d in done)]),
-        np.concatenate([np.zeros(0, np.int64), *(d.pairs for d in done)]),
-        [t for d in done for t in d.texts],
+        np.concatenate([d.valid for d in done])[place],
+        counts[place],
+        np.concatenate([d.pairs for d in done])[links],
+        [texts[i] for i in place.tolist()] if texts else [],
     )
 
 
@@ -210,22 +241,35 @@ def _groups(column: pa.Array) -> Iterator[list[str]]:
         yield group
 
 
+def _segments(text: str) -> list[str]:
+    """The segments of a text that is not empty, with a space before it."""
+    text = " " + text
+    if text[-1].isspace() or any(s in text for s in ("  ", " \n", "\n ", "\n\n")) or OTHER_SPACES.search(text):
+        return SEGMENT.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
+
+
 def _segmented(texts: Iterable[str]) -> tuple[list[str], list[np.ndarray]]:
     """The distinct segments of some texts, and each text as a list of their numbers."""
     numbers: defaultdict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    of_text = [np.array([numbers[s] for s in SEGMENT.findall(" " + text)] if text else [], np.int64) for text in texts]
+    of_text = [np.array([*map(numbers.__getitem__, _segments(text))] if text else [], np.int64) for text in texts]
     return list(numbers), of_text
 
 
-def _linked_pairs(aligned: Aligned, of_text: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """The distinct pairs of each text that both tokenizers keep whole."""
+def _linked_pairs(aligned: Aligned, of_text: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, and how many of the texts that both tokenizers keep whole link each."""
+    pairs, number = np.unique(aligned.pairs, return_inverse=True)
+    counts, linked = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
     ends = aligned.link_ends
     for segments in of_text:
         if aligned.valid[segments].all():
-            used = np.unique(segments)
-            sizes = aligned.counts[used, 3]
-            yield np.unique(aligned.pairs[spans(ends[used] - sizes, sizes)])
+            sizes = aligned.counts[segments, 3]
+            own = number[spans(ends[segments] - sizes, sizes)]
+            linked[own] = True
+            counts += linked
+            linked[own] = False
+    return pairs[counts > 0], counts[counts > 0]
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -242,8 +286,8 @@ def _document_counts(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
         for batch in batches:
             for texts in _groups(batch.column("text")):
                 segments, of_text = _segmented(texts)
-                found = np.concatenate([np.zeros(0, np.int64), *_linked_pairs(align_segments(pair, segments), of_text)])
-                keys, counts = _summed([keys, found], [counts, np.ones(len(found), np.int64)])
+                pairs, linking = _linked_pairs(align_segments(pair, segments), of_text)
+                keys, counts = _summed([keys, pairs], [counts, linking])
         block = perfect_hash.block_of(keys)
         for number in np.unique(block):
             own = block == number

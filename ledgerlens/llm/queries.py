@@ -17,6 +17,7 @@ from ledgerlens.llm import (
     bpe,
     line_dedup,
     mixing,
+    passages,
     quality_ranking,
     quality_rules,
     secrets,
@@ -125,3 +126,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary overlap in every document."""
     docs = _table(spark, data_dir, "documents")
     return alignment.align_documents(docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of earlier ones, and a digest of the others."""
+    kept = passages.drop_repeated_passages(_table(spark, data_dir, "documents"), words=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
