@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     alignment,
     bpe,
+    collocations,
     line_dedup,
     mixing,
     passages,
@@ -132,3 +133,8 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """How many words of every document repeat passages of earlier ones, and a digest of the others."""
     kept = passages.drop_repeated_passages(_table(spark, data_dir, "documents"), words=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), least=30, inside_percent=80, most=2000)
