@@ -36,7 +36,7 @@ LONGEST = 4
 SLOT_BITS = 27
 BLOCK_BITS = 17
 #: Documents whose phrases are counted at once.
-GROUP_ROWS = 4096
+GROUP_ROWS = 1024
 END = b"."
 #: All signs at which a piece ends become one.
 ENDS = bytes.maketrans(b",;:!?\n\v\f\r", END * 9)

@@ -18,9 +18,22 @@ from ledgerlens.operators.reports import DIVERGENCE_LIMIT, EXACT_BELOW
 DIFFERENCE_COLUMNS = ("event_id", "system_a", "system_b", "value_a", "value_b", "absolute_diff", "pct_diff")
 
 
-def _exact(value: Column) -> Column:
-    """The value as a decimal; NULL where a double is too large to have decimals."""
-    return F.when(F.abs(value) < EXACT_BELOW, value.cast(f"decimal(28,{SUM_SCALE})"))
+#: Decimals that percentages are computed with.
+PERCENT_SCALE = 15
+
+
+def exact_decimal(value: Column, decimals: int = 21) -> Column:
+    """The value as a decimal; NULL where a double is too large to have decimals.
+
+    16 digits before the point and 21 after it leave room for a difference; a sum needs more before it.
+    """
+    return F.when(F.abs(value) < EXACT_BELOW, value.cast(f"decimal({28 if decimals < 21 else 37},{decimals})"))
+
+
+def apart(limit: float) -> Column:
+    """Whether ``value_a`` and ``value_b`` differ by more than ``limit``."""
+    a, b = F.col("value_a"), F.col("value_b")
+    return F.coalesce(F.abs(exact_decimal(a) - exact_decimal(b)) > exact_decimal(F.lit(float(limit))), F.abs(a - b) > float(limit))
 
 
 def event_pairs(records: DataFrame) -> DataFrame:
@@ -50,15 +63,13 @@ def event_pairs(records: DataFrame) -> DataFrame:
 def with_difference(pairs: DataFrame) -> DataFrame:
     """Add ``absolute_diff`` and ``pct_diff`` (of ``value_a``), as exact decimals would give them."""
     a, b = F.col("value_a"), F.col("value_b")
-    exact = F.abs(_exact(a) - _exact(b))
-    units = F.abs(to_units(_exact(a), SUM_SCALE) - to_units(_exact(b), SUM_SCALE))
+    exact = F.abs(exact_decimal(a) - exact_decimal(b))
+    percent = rounded_percent(to_units(exact, PERCENT_SCALE), to_units(exact_decimal(a), PERCENT_SCALE))
     large = F.abs(a - b)
     return pairs.withColumns(
         {
             "absolute_diff": F.coalesce(exact.cast("double"), large),
-            "pct_diff": F.when(exact.isNotNull(), rounded_percent(units, to_units(_exact(a), SUM_SCALE))).otherwise(
-                F.round(100 * large / F.nullif(a, F.lit(0.0)), 2)
-            ),
+            "pct_diff": F.coalesce(percent, F.round(100 * large / F.nullif(a, F.lit(0.0)), 2)),
         }
     )
 
@@ -66,7 +77,7 @@ def with_difference(pairs: DataFrame) -> DataFrame:
 def event_differences(records: DataFrame, limit: float = DIVERGENCE_LIMIT) -> DataFrame:
     """Events for which two systems report values more than ``limit`` apart."""
     pairs = event_pairs(records).where("system_a <> system_b")
-    return with_difference(pairs).where(F.col("absolute_diff") > float(limit)).select(*DIFFERENCE_COLUMNS)
+    return with_difference(pairs).where(apart(limit)).select(*DIFFERENCE_COLUMNS)
 
 
 def coverage(records: DataFrame, limit: float = DIVERGENCE_LIMIT) -> DataFrame:
@@ -77,14 +88,14 @@ def coverage(records: DataFrame, limit: float = DIVERGENCE_LIMIT) -> DataFrame:
 
     def total(value: str) -> Column:
         both = F.col("value_a").isNotNull() & F.col("value_b").isNotNull()
-        small = F.sum(F.when(both, _exact(F.col(value)))).cast("double")
+        small = F.sum(F.when(both, exact_decimal(F.col(value), SUM_SCALE))).cast("double")
         large = F.sum(F.when(both & (F.abs(value) >= EXACT_BELOW), F.col(value)))
         return F.when(large.isNull(), small).otherwise(F.coalesce(small, F.lit(0.0)) + large)
 
     pairs = with_difference(event_pairs(records)).groupBy("system_a", "system_b")
     counted = pairs.agg(
         F.count("*").alias("shared"),
-        F.count_if(F.col("absolute_diff") > float(limit)).alias("differing"),
+        F.count_if(apart(limit)).alias("differing"),
         total("value_a").alias("total_a"),
         total("value_b").alias("total_b"),
     )

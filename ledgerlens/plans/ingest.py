@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import alerts as alert_ops
@@ -76,6 +76,34 @@ def day_range(first: str | date, last: str | date) -> list[date]:
     return [start + timedelta(days=i) for i in range((end - start).days + 1)]
 
 
+def landed_range(present: list[date], first: str | date | None = None, last: str | date | None = None) -> list[date]:
+    """The days to run of those that have a folder: all, those from ``first`` or up to ``last``, or a full range.
+
+    A day that is named, or that lies in a range given by both ends, must be present.
+    """
+    ends = [parse_execution_date(day) for day in (first, last) if day is not None]
+    chosen = day_range(*ends) if len(ends) == 2 else [d for d in present if (not first or d >= ends[0]) and (not last or d <= ends[0])]
+    missing = [day.isoformat() for day in (*chosen, *ends) if day not in present]
+    if missing or not chosen:
+        raise ValueError(f"no folder of landed files for ingest day(s): {', '.join(sorted(set(missing)))}")
+    return chosen
+
+
+def landed_days_ingest(
+    spark: SparkSession,
+    raw_root: str,
+    paths: LakePaths,
+    first: str | date | None = None,
+    last: str | date | None = None,
+    rules: list[rule_ops.Rule] | None = None,
+    source_system: str | None = clean_ops.ALL_SYSTEMS,
+    run_ts: datetime | str | None = None,
+) -> DataFrame:
+    """The daily job on the JSON-lines files of the day folders under ``raw_root``; every folder by default."""
+    days = landed_range(raw.landed_days(spark, raw_root), first, last)
+    return ingest_days(raw.read_landed_files(spark, raw_root, days), days, paths, rules, source_system, run_ts)
+
+
 def _require_days_present(lines: DataFrame, days: list[date]) -> None:
     """Fail when a requested ingest day has no landed lines (a small distinct aggregate)."""
     present = {r.ingest_date for r in lines.select("ingest_date").distinct().collect()}

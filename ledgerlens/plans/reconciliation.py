@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import alerts, reconcile, reports, trace
+from ledgerlens.operators import alerts, reconcile, recovery, reports, trace
 from ledgerlens.plans import tables
 from ledgerlens.plans.ingest import LakePaths
 from ledgerlens.session import run_instant, scratch_folder
@@ -29,6 +30,15 @@ def reconciliation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.coverage(tables.records(spark, data_dir))
 
 
+def recover_event_ids(spark: SparkSession, data_dir: str, max_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """The most likely event of every report that carries no usable event id."""
+    folder = scratch_folder(spark, "recovery")
+    number = count()
+    return recovery.recover_event_ids(
+        tables.records(spark, data_dir), lambda df: tables.stored(df, f"{folder}/{next(number)}"), max_gap
+    )
+
+
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined lines per ingest day and kind of damage."""
     return trace.quarantine_reasons(raw.quarantine(tables.lines(spark, data_dir)))

@@ -71,27 +71,40 @@ def read_lines(spark: SparkSession, path: str, days: Iterable[date | str] | None
     return select_days(spark.read.schema(LINE_SCHEMA).parquet(path), days)
 
 
-def read_landed_files(spark: SparkSession, raw_root: str, days: Iterable[date | str]) -> DataFrame:
-    """Read JSON-lines files straight from their ``event_date=<day>`` folders.
+#: The folders of landed files, as a glob and with their day.
+DAY_FOLDERS = "event_date=????-??-??"
+DAY_FOLDER = r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
-    Only the chosen day folders are listed and read.  ``seq`` is the line's
-    position in the scan, which is stable for an unchanged folder.  A large file
-    is read in several blocks; ``line_no`` is the line's place in its block plus
-    the lines of the blocks before it.
+
+def landed_days(spark: SparkSession, raw_root: str) -> list[date]:
+    """The ingest days that have a folder ``event_date=<day>`` with files under ``raw_root``.
+
+    Files are listed, not read.
+    """
+    files = spark.read.format("binaryFile").load(f"{raw_root.rstrip('/')}/{DAY_FOLDERS}").select("path")
+    days = files.select(F.to_date(F.regexp_extract("path", DAY_FOLDER, 1)).alias("day")).where("day IS NOT NULL")
+    return sorted(row.day for row in days.distinct().collect())
+
+
+def _with_source(text: DataFrame) -> DataFrame:
+    """Lines of text files with their file and the block that they were read in."""
+    path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return text.select(F.col("value").alias("line"), path.alias("_path"), block.alias("_block"))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Landed lines with ``seq``, day, file and line number, from text with its file and block.
+
+    ``seq`` is the line's position in the scan, which is stable for unchanged files.  A large file
+    is read in several blocks; ``line_no`` is the line's place in its block plus the lines of the
+    blocks before it.
     """
-    chosen = _day_list(days) or []
-    root = raw_root.rstrip("/")
-    paths = [f"{root}/event_date={d.isoformat()}" for d in chosen]
-    text = spark.read.option("basePath", root).text(paths)
-    file_path = F.col("_metadata.file_path")
     rows = text.select(
         F.monotonically_increasing_id().alias("seq"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.to_date(F.regexp_extract(file_path, r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias(
-            "ingest_date"
-        ),
-        F.regexp_extract(file_path, r"(event_date=[^/]+/.*)$", 1).alias("file_name"),
-        F.col("value").alias("line"),
+        "_block",
+        F.to_date(F.regexp_extract("_path", DAY_FOLDER, 1)).alias("ingest_date"),
+        F.regexp_extract("_path", r"(event_date=[^/]+/.*)$", 1).alias("file_name"),
+        "line",
     )
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
@@ -99,12 +112,34 @@ def read_landed_files(spark: SparkSession, raw_root: str, days: Iterable[date |
         .agg(F.min("seq").alias("_first"), F.count("*").alias("_lines"))
         .select("file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
     )
-    # One row per block of the files read, so this side stays small beside the text.
-    numbered = rows.join(F.broadcast(blocks), ["file_name", "_block"])
+    numbered = rows.join(blocks, ["file_name", "_block"])
     line_no = (F.col("_before") + F.col("seq") - F.col("_first") + 1).cast("int").alias("line_no")
     return numbered.select("seq", "ingest_date", "file_name", line_no, "line")
 
 
+def read_landed_files(spark: SparkSession, raw_root: str, days: Iterable[date | str] | None = None) -> DataFrame:
+    """Read JSON-lines files straight from their ``event_date=<day>`` folders (every folder by default).
+
+    Only the chosen day folders are listed and read; one that does not exist is an error.  Lines end
+    at a line feed only.
+    """
+    root = raw_root.rstrip("/")
+    folders = [DAY_FOLDERS] if days is None else [f"event_date={day.isoformat()}" for day in _day_list(days)]
+    text = spark.read.option("basePath", root).option("lineSep", "\n").text([f"{root}/{folder}" for folder in folders])
+    return numbered_lines(_with_source(text))
+
+
+def stream_landed_files(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of the day folders as a stream, as ``numbered_lines`` takes them batch by batch.
+
+    Every file is read once, whenever it lands and whichever day's folder it is in.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _with_source(reader.text(f"{raw_root.rstrip('/')}/{DAY_FOLDERS}"))
+
+
 def _parsed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lines with their parsed object ``doc`` (NULL unless the line is one strict object).
 
