@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD_SECONDS = 300
@@ -63,6 +63,55 @@ def alarm_states(windows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
 
 
+#: Periods that one task evaluates at once, or as many as an evaluation looks back on if that is more.
+BLOCK_PERIODS = 10_000
+STATISTICS = {"sum": F.sum, "average": F.avg, "minimum": F.min, "maximum": F.max, "count": F.count}
+
+
+def evaluate_alarm(
+    points: DataFrame,
+    period: int = PERIOD_SECONDS,
+    statistic: str = "sum",
+    threshold: float = THRESHOLD,
+    periods: int = 1,
+    breaching: int | None = None,
+) -> DataFrame:
+    """The alarm's state in every period from the first point's to the last one's.
+
+    A period of ``period`` seconds breaches when the ``statistic`` of its points is above ``threshold``;
+    one without points does not.  The state is ALARM while at least ``breaching`` (all by default) of
+    the last ``periods`` periods breach.  Returns ``window_start``, ``value``, ``breaching`` and ``state``.
+
+    The series is evaluated in blocks that also hold the end of the block before, so no task
+    sees all of it.
+    """
+    needed = periods if breaching is None else breaching
+    if not 1 <= needed <= periods:
+        raise ValueError(f"{needed} breaching periods of {periods}: at least one, at most all")
+    if period < 1 or int(period) != period:
+        raise ValueError(f"a period lasts whole seconds, not {period}")
+    if statistic not in STATISTICS:
+        raise ValueError(f"statistic must be one of {', '.join(STATISTICS)}")
+    key = F.floor(F.unix_seconds("ts") / period).cast("bigint")
+    values = points.groupBy(key.alias("k")).agg(STATISTICS[statistic]("value").cast("double").alias("value"))
+    bounds = values.agg(F.min("k"), F.max("k")).first()
+    if bounds is None or bounds[0] is None:
+        return points.sparkSession.createDataFrame([], "window_start timestamp, value double, breaching bigint, state string")
+    grid = points.sparkSession.range(bounds[0], bounds[1] + 1).withColumnRenamed("id", "k").join(values, "k", "left")
+
+    length = max(BLOCK_PERIODS, periods)
+    block, last = F.floor((F.col("k") - bounds[0]) / length), F.floor((F.col("k") - bounds[0] + periods - 1) / length)
+    blocks = grid.select("*", block.alias("own"), F.explode(F.sequence(block, last)).alias("block"))
+    looked_at = Window.partitionBy("block").orderBy("k").rowsBetween(1 - periods, 0)
+    counted = blocks.withColumn("breaching", F.count_if(F.col("value") > float(threshold)).over(looked_at))
+    return counted.where("own = block").select(
+        F.timestamp_seconds(F.col("k") * period).alias("window_start"),
+        "value",
+        "breaching",
+        F.when(F.col("breaching") >= needed, "ALARM").otherwise("OK").alias("state"),
+    )
+
+
 def alarm_transitions(windows: DataFrame) -> DataFrame:
     """Periods where the alarm state changes, the series starting healthy.
 

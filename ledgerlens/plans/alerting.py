@@ -167,6 +167,19 @@ def alarm_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.alarm_states(alarm_windows(spark, data_dir))
 
 
+def alarm_evaluations(
+    spark: SparkSession,
+    data_dir: str,
+    period: int = alarms.PERIOD_SECONDS,
+    statistic: str = "sum",
+    threshold: float = alarms.THRESHOLD,
+    periods: int = 2,
+    breaching: int | None = None,
+) -> DataFrame:
+    """The alarm's state in every period, with all of its settings; two periods in a row must breach by default."""
+    return alarms.evaluate_alarm(alert_metrics(spark, data_dir), period, statistic, threshold, periods, breaching)
+
+
 def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods where the alarm state changes, each stored once as a notification and read back."""
     path = scratch_folder(spark, "alarm-notifications")
