@@ -9,11 +9,14 @@ systems x days rows.  Averages and percentages are exact (see
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlens.functions.exact import SUM_SCALE, rounded_mean, rounded_percent, to_units
 from ledgerlens.operators.clean import normalize_name
@@ -25,6 +28,11 @@ EXACT_BELOW = 1e16
 WARNING_RATE_PERCENT = 5
 DIVERGENCE_LIMIT = 10
 
+#: The characters with the Unicode property White_Space.
+UNICODE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 HEALTH_COLUMNS = (
     "source_system",
     "event_date",
@@ -50,13 +58,14 @@ def on_day(silver: DataFrame, day: date | str | None) -> DataFrame:
     return silver.where(F.col("event_date") == F.lit(the_day))
 
 
-def _value_stats(silver: DataFrame, scale: int, with_health: bool) -> DataFrame:
+def value_sums(silver: DataFrame, by: Sequence[str] = ("source_system", "event_date"), with_health: bool = True) -> DataFrame:
+    """Counts and sums per group, from which the figures of any union of groups follow."""
     value = F.col("metric_value")
     aggs = [
         F.count(F.lit(1)).alias("record_count"),
-        F.sum(F.when(F.abs(value) < EXACT_BELOW, to_units(value, SUM_SCALE))).alias("_unit_sum"),
-        F.sum(F.when(F.abs(value) >= EXACT_BELOW, value)).alias("_large_sum"),
-        F.count(value).alias("_value_count"),
+        F.sum(F.when(F.abs(value) < EXACT_BELOW, to_units(value, SUM_SCALE))).alias("unit_sum"),
+        F.sum(F.when(F.abs(value) >= EXACT_BELOW, value)).alias("large_sum"),
+        F.count(value).alias("value_count"),
     ]
     if with_health:
         aggs += [
@@ -65,11 +74,30 @@ def _value_stats(silver: DataFrame, scale: int, with_health: bool) -> DataFrame:
             F.count_if(value < 0).alias("negative_count"),
             F.count_if(value > OUTLIER_LIMIT).alias("outlier_count"),
         ]
-    stats = silver.groupBy("source_system", "event_date").agg(*aggs)
-    exact = rounded_mean(F.col("_unit_sum"), F.col("_value_count"), scale, SUM_SCALE)
-    small_sum = F.coalesce(F.col("_unit_sum").cast("double") / 10**SUM_SCALE, F.lit(0.0))
-    with_large = F.round((small_sum + F.col("_large_sum")) / F.col("_value_count"), scale)
-    return stats.withColumn("avg_value", F.when(F.col("_large_sum").isNull(), exact).otherwise(with_large))
+    return silver.groupBy(*by).agg(*aggs)
+
+
+def merged_sums(sums: DataFrame) -> DataFrame:
+    """The sums of several ingest days put together, one row per system and event day.
+
+    Adds ``ingest_days``, how many ingest days have a share in the row, and ``last_ingest_date``.
+    """
+    added = ("record_count", "unit_sum", "large_sum", "value_count", "negative_count", "outlier_count")
+    return sums.groupBy("source_system", "event_date").agg(
+        *[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in added],
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.count_distinct("ingest_date").alias("ingest_days"),
+        F.max("ingest_date").alias("last_ingest_date"),
+    )
+
+
+def with_average(sums: DataFrame, scale: int = 2) -> DataFrame:
+    """Add ``avg_value``, the exactly rounded average of the values behind the sums."""
+    exact = rounded_mean(F.col("unit_sum"), F.col("value_count"), scale, SUM_SCALE)
+    small_sum = F.coalesce(F.col("unit_sum").cast("double") / 10**SUM_SCALE, F.lit(0.0))
+    with_large = F.round((small_sum + F.col("large_sum")) / F.col("value_count"), scale)
+    return sums.withColumn("avg_value", F.when(F.col("large_sum").isNull(), exact).otherwise(with_large))
 
 
 def daily_averages(silver: DataFrame, day: date | str | None = None, scale: int = 2) -> DataFrame:
@@ -78,7 +106,7 @@ def daily_averages(silver: DataFrame, day: date | str | None = None, scale: int
     ``record_count`` counts every row, NULL values included; the average skips
     NULLs and is NULL when all values are.  Flagged values count like any other.
     """
-    return _value_stats(on_day(silver, day), scale, with_health=False).select(*AVERAGE_COLUMNS)
+    return with_average(value_sums(on_day(silver, day), with_health=False), scale).select(*AVERAGE_COLUMNS)
 
 
 def health_status(negative_count, record_count):
@@ -90,6 +118,16 @@ def health_status(negative_count, record_count):
     )
 
 
+def with_health_status(stats: DataFrame) -> DataFrame:
+    """Add ``issues_pct`` and ``health_status`` from the share of negative values."""
+    return stats.withColumns(
+        {
+            "issues_pct": rounded_percent(F.col("negative_count"), F.col("record_count")),
+            "health_status": health_status(F.col("negative_count"), F.col("record_count")),
+        }
+    )
+
+
 def daily_health(
     silver: DataFrame,
     day: date | str | None = None,
@@ -103,13 +141,7 @@ def daily_health(
     count descending; ``worst_first`` puts CRITICAL first instead.  Ties fall
     back to event day and system so the order is total.
     """
-    stats = _value_stats(on_day(silver, day), scale, with_health=True)
-    report = stats.withColumns(
-        {
-            "issues_pct": rounded_percent(F.col("negative_count"), F.col("record_count")),
-            "health_status": health_status(F.col("negative_count"), F.col("record_count")),
-        }
-    ).select(*HEALTH_COLUMNS)
+    report = with_health_status(with_average(value_sums(on_day(silver, day)), scale)).select(*HEALTH_COLUMNS)
     if not ordered:
         return report
     if worst_first:
@@ -177,6 +209,69 @@ def divergence(pairs: DataFrame, limit: float = DIVERGENCE_LIMIT, ordered: bool
     )
 
 
+def divergence_episodes(apart: DataFrame) -> DataFrame:
+    """Each unbroken run of days on which two systems diverge, with its length, peak and earliest peak day.
+
+    ``apart`` is the divergence report of all days.  A pair's days count up with its rows within an episode,
+    so the difference of the two names the episode.
+    """
+    in_order = Window.partitionBy("system_a", "system_b").orderBy("event_date")
+    episode = F.date_sub("event_date", F.row_number().over(in_order))
+    peak = F.max(F.struct("absolute_diff", (-F.unix_date("event_date")).alias("earlier"), "event_date"))
+    return (
+        apart.withColumn("episode", episode)
+        .groupBy("system_a", "system_b", "episode")
+        .agg(F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"), F.count("*").alias("days"), peak.alias("peak"))
+        .select(
+            "system_a",
+            "system_b",
+            "first_day",
+            "last_day",
+            "days",
+            F.col("peak.absolute_diff").alias("peak_diff"),
+            F.col("peak.event_date").alias("peak_day"),
+        )
+    )
+
+
+def value_outliers(clean: DataFrame, factor: float = 100) -> DataFrame:
+    """Events above ``factor`` times their own system's typical value, the middle of all its values.
+
+    The middle comes from a mergeable summary and is off by half a percent of the ranks at most.  NULL and ''
+    are systems of their own; one whose typical value is not positive has no outliers.
+    """
+    typical = clean.groupBy("source_system").agg(F.percentile_approx("metric_value", 0.5, 200).alias("typical_value"))
+    typical = typical.where("typical_value > 0").withColumnRenamed("source_system", "_system")
+    above = F.col("metric_value") > F.lit(float(factor)) * F.col("typical_value")
+    return clean.join(typical, F.col("source_system").eqNullSafe(F.col("_system")) & above).select(
+        "ingest_date", "event_id", "source_system", "metric_value", "typical_value"
+    )
+
+
+@F.pandas_udf(StringType())
+def _folded(names: pd.Series) -> pd.Series:
+    """Names without differences of compatibility, composition, case and surrounding white space."""
+    return names.map(lambda name: unicodedata.normalize("NFKC", name).casefold().strip(UNICODE_SPACE))
+
+
+def unified_systems(records: DataFrame) -> DataFrame:
+    """One row per system, whose names may be written with different characters.
+
+    Names are counted first, so only distinct ones are folded.  ``source_system`` is the name with the most
+    records, ``names`` are all of them, ``split_records`` the records under another name.
+    """
+    counted = records.groupBy(normalize_name(F.col("source_system")).alias("name")).agg(F.count("*").alias("n"))
+    known = counted.where("name IS NOT NULL").withColumn("system", _folded("name")).where("system <> ''")
+    grouped = known.groupBy("system").agg(
+        F.min(F.struct((-F.col("n")).alias("order"), "name", "n")).alias("main"),
+        F.sort_array(F.collect_list("name")).alias("names"),
+        F.sum("n").alias("records"),
+    )
+    return grouped.select(
+        F.col("main.name").alias("source_system"), "names", "records", (F.col("records") - F.col("main.n")).alias("split_records")
+    )
+
+
 def late_arrivals(clean: DataFrame) -> DataFrame:
     """Cleaned events whose event day differs from their folder day (or is unknown)."""
     off = clean.where(F.col("event_date").isNull() | (F.col("event_date") != F.col("ingest_date")))
