@@ -102,15 +102,20 @@ def one_edit_apart(left: Column, right: Column) -> Column:
     return alike(left, right) + alike(F.reverse(left), F.reverse(right)) >= longest - 1
 
 
-def _with_partner(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` is in ``partners``.
+def _in_slots(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` may be in ``partners``.
 
     Slots of the keys go to every task first, at most ``SLOTS`` numbers however large
     ``partners`` is, so that most rows without a partner are never shuffled.
     """
     slot = F.pmod(F.col(key), F.lit(SLOTS))
     slots = F.broadcast(partners.select(slot.alias("slot")).distinct())
-    return rows.join(slots, slot == F.col("slot"), "left_semi").join(partners.select(key), key, "left_semi")
+    return rows.join(slots, slot == F.col("slot"), "left_semi")
+
+
+def _with_partner(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is in ``partners``."""
+    return _in_slots(rows, partners, key).join(partners.select(key), key, "left_semi")
 
 
 def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -121,9 +126,10 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         "line-halves",
     )
     candidates = stored(_with_partner(halves, shared, "half").select("line_id").distinct(), "line-candidates")
-    texts = _with_partner(lines.select("line_id", "line"), candidates, "line_id").dropDuplicates(["line_id"])
+    # One text per line is left before any text is shuffled, so a frequent line costs a row per task.
+    texts = _in_slots(lines.select("line_id", "line"), candidates, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
     texts = stored(
-        texts.join(firsts.select("line_id", "place"), "line_id").select("line_id", "place", _words("line").alias("words")),
+        texts.join(candidates, "line_id", "left_semi").join(firsts.select("line_id", "place"), "line_id").select("line_id", "place", _words("line").alias("words")),
         "line-texts",
     )
     variants = texts.select("line_id", "place", F.explode(_holed(F.col("words"))).alias("key"))

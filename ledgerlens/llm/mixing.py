@@ -6,13 +6,15 @@ corpus by weight.  No target exceeds three times what its source holds; the exce
 goes to the other sources by weight.
 
 Every document is taken as many whole times as its source's target holds the
-source.  The rest of the target is an inclusion chance below one.  Documents are
+source.  The rest of the target goes to a sample of unequal chances.  Documents are
 ranked by their random odds divided by their inclusion odds, and the first ones are
 taken once more, until their sizes fill the rest; one further document that fits
-the last gap best closes it.
+the last gap best closes it.  Inclusion odds grow with a document's size, from a
+quarter to four times those of one of ``USUAL_WORDS``; where the sample ends scales
+the odds of a whole source, so they need no further factor.
 
 No source is ever sorted as a whole.  Its documents fall into buckets of about a
-thousand by their random number; sums per bucket show where the target is reached,
+thousand by their rank; sums per bucket show where the target is reached,
 and only that bucket is ranked.
 """
 
@@ -25,15 +27,26 @@ from ledgerlens.llm.storage import stored
 
 MOST_COPIES = 3
 BUCKET_ROWS = 1000
+USUAL_WORDS = 400
+MOST_ODDS = 4.0
 
 
 def _words() -> Column:
     return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+")).cast("bigint")
 
 
+def inclusion_odds(size: Column) -> Column:
+    """How much likelier a document is taken than a usual one, as odds."""
+    return F.greatest(F.lit(1 / MOST_ODDS), F.least(F.lit(MOST_ODDS), size / USUAL_WORDS))
+
+
 def _lot(seed: int) -> Column:
-    """A random number between 0 and 1 that depends on a document's id and text only."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(2**53)
+    """A document's rank between 0 and 1, which depends on its id and text only.
+
+    The rank is the quotient q of random and inclusion odds, as q / (1 + q).
+    """
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(2**53)
+    return chance / (chance + (1 - chance) * inclusion_odds(_words()))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -64,7 +77,6 @@ def _plans(sizes: DataFrame) -> DataFrame:
     targets = stored(
         source_targets(sizes)
         .withColumn("whole", F.floor(share).cast("int"))
-        .withColumn("chance", share - F.col("whole"))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
         .withColumn("buckets", F.ceil(F.col("documents") / BUCKET_ROWS)),
         "mix-targets",
@@ -79,13 +91,11 @@ def _plans(sizes: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.min(F.struct("bucket", (F.col("through") - F.col("words")).alias("before"))).alias("last"))
     )
-    odds = (F.col("lot") / (1 - F.col("lot"))) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = Window.partitionBy("source").orderBy("order", "doc_id", "size")
+    ranked = Window.partitionBy("source").orderBy("lot", "doc_id", "size")
     of_source = Window.partitionBy("source")
     last = (
-        _with_source(drawn.where("chance > 0"), crossed)
+        _with_source(drawn.where("rest > 0"), crossed)
         .where("bucket = last.bucket")
-        .withColumn("order", odds)
         .withColumn("through", F.col("last.before") + F.sum("size").over(ranked.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("taken", F.col("through") <= F.col("rest"))
         .withColumn("gap", F.col("rest") - F.coalesce(F.max(F.when(F.col("taken"), F.col("through"))).over(of_source), "last.before"))

@@ -3,7 +3,8 @@
 A text is kept if no rule rejects it, so the order of the rules changes only the
 time they take.  On a sample, each rule's cost and the share of texts it rejects
 are measured; rules that reject most per second run first, and a rejected text
-skips all others.
+skips all others.  Measures that every text needs anyway cost a rule nothing, and only
+texts that get as far as a rule count for it.
 """
 
 from __future__ import annotations
@@ -84,16 +85,38 @@ def base_failed(text: Text) -> bool:
     return len(text.words) < 50 or 100 * text.repeated_words > 50 * len(text.words)
 
 
+def _measures(text: Text) -> tuple[int, ...]:
+    """The measures that are returned for every text."""
+    return len(text.words), text.word_chars, text.symbols, text.duplicate_lines, text.repeated_words
+
+
+def _sample(docs: DataFrame, rows: int) -> list[str | None]:
+    """At most ``rows`` texts, by the smallest hashes of their rows.
+
+    A limit on the hash leaves about four times as many for the sort, however large the table is.
+    """
+    share = min(1.0, 4 * rows / max(docs.count(), 1))
+    lot = F.xxhash64("doc_id", "text")
+    few = docs.where(lot <= int((2 * share - 1) * (2**63 - 1))) if share < 1 else docs
+    return [row.text for row in few.select("text", lot.alias("lot")).orderBy("lot").limit(rows).select("text").collect()]
+
+
 def order_rules(texts: list[str | None], rules: tuple[Rule, ...] = DEFAULT_RULES) -> tuple[Rule, ...]:
-    """The rules by how many of ``texts`` they reject per second, best first."""
+    """The rules in the order that rejects most per second, each measured on what those before it leave."""
+    left = [t for t in map(Text, texts) if not base_failed(t)]
+    for text in left:
+        _measures(text)
 
     def rate(rule: Rule) -> float:
-        fresh = [Text(t) for t in texts]
         start = time.perf_counter()
-        rejected = sum(map(rule.rejects, fresh))
+        rejected = sum(map(rule.rejects, left))
         return rejected / max(time.perf_counter() - start, 1e-9)
 
-    return tuple(sorted(rules, key=rate, reverse=True))
+    ordered: list[Rule] = []
+    while len(ordered) < len(rules):
+        ordered.append(max((rule for rule in rules if rule not in ordered), key=rate))
+        left = [t for t in left if not ordered[-1].rejects(t)]
+    return tuple(ordered)
 
 
 def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, sample_rows: int = 500) -> DataFrame:
@@ -104,8 +127,7 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, sa
     ``n_repeat_words``, ``base_failed`` (fewer than 50 words, or over half of them in repeated
     windows) and ``kept`` (not failed, and rejected by no rule).  A null text has no words.
     """
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(sample_rows).select("text")
-    ordered = [rule.name for rule in order_rules([row.text for row in sample.collect()], rules)]
+    ordered = [rule.name for rule in order_rules(_sample(docs.select("doc_id", "text"), sample_rows), rules)]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cascade = sorted(rules, key=lambda rule: ordered.index(rule.name))
@@ -115,7 +137,7 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, sa
                 t = Text(value.as_py())
                 failed = base_failed(t)
                 kept = not failed and not any(rule.rejects(t) for rule in cascade)
-                rows.append((len(t.words), t.word_chars, t.symbols, t.duplicate_lines, t.repeated_words, failed, kept))
+                rows.append((*_measures(t), failed, kept))
             columns = list(zip(*rows)) or [()] * 7
             types = [pa.int64()] * 5 + [pa.bool_()] * 2
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, types)], names=names)
