@@ -35,8 +35,9 @@ LONGEST = 4
 #: Word pairs are counted in 2^27 slots; a bit for each makes 16 MB.
 SLOT_BITS = 27
 BLOCK_BITS = 17
-#: Documents whose phrases are counted at once.
-GROUP_ROWS = 1024
+#: Documents whose phrases are counted at once, and words whose hashes a task keeps; both bound its memory.
+GROUP_ROWS = 256
+KEPT_WORDS = 1 << 17
 END = b"."
 #: All signs at which a piece ends become one.
 ENDS = bytes.maketrans(b",;:!?\n\v\f\r", END * 9)
@@ -84,7 +85,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     """A bit for every slot whose word pairs occur ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = WordHashes(KEPT_WORDS)
         for batch in batches:
             for rows in slices(batch, GROUP_ROWS):
                 group = Group(rows, known)
@@ -110,7 +111,7 @@ def longest_phrases(docs: DataFrame, least: int) -> DataFrame:
     pairs = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = WordHashes(KEPT_WORDS)
         for batch in batches:
             for rows in slices(batch, GROUP_ROWS):
                 group = Group(rows, known)

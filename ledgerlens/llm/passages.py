@@ -36,10 +36,13 @@ SECOND = np.uint64(0x165667B19E3779F9)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words, each computed once while no more than ``most`` are kept."""
+
+    def __init__(self, most: int = KEPT_WORDS):
+        self.most = most
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
+        if len(self) >= self.most:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
