@@ -66,7 +66,7 @@ class Group:
         """The slot of each word and the next one."""
         return (hashed(self.hashes[:-1], self.hashes[1:]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
-    def phrases(self, joined: np.ndarray) -> Iterator[tuple[str, str, int]]:
+    def phrases(self, joined: np.ndarray) -> pa.RecordBatch:
         """Language, phrase and count of the up to four words from each word on, while they are joined."""
         size, digest = np.ones(len(self.words), np.int64), self.hashes.copy()
         runs = np.ones(len(self.words), bool)
@@ -77,8 +77,15 @@ class Group:
             digest[at] = hashed(digest[at], self.hashes[at + further])
         starts = np.flatnonzero(self.is_word)
         _, first, counts = np.unique(digest[starts], return_index=True, return_counts=True)
-        for at, count in zip(starts[first].tolist(), counts.tolist()):
-            yield str(self.languages[self.language[at]]), b" ".join(self.words[at : at + size[at]]).decode(), count
+        starts = starts[first]
+        order = np.argsort(size[starts], kind="stable")
+        starts, counts, texts = starts[order], counts[order], []
+        for length, some in enumerate(np.split(starts, np.searchsorted(size[starts], range(2, LONGEST + 1))), 1):
+            texts.extend(map(b" ".join, zip(*(map(self.words.__getitem__, (some + k).tolist()) for k in range(length)))))
+        languages = pa.array(self.languages.tolist(), pa.string()).take(pa.array(self.language[starts]))
+        return pa.RecordBatch.from_arrays(
+            [languages, pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], names=["lang", "phrase", "n"]
+        )
 
 
 def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
@@ -117,10 +124,7 @@ def longest_phrases(docs: DataFrame, least: int) -> DataFrame:
                 group = Group(rows, known)
                 slots = group.slots()
                 often = (pairs.value[slots >> 3] >> (7 - (slots & 7))) & 1
-                found = list(group.phrases(group.joined & (often == 1)))
-                columns = zip(*found) if found else ([], [], [])
-                types = (pa.string(), pa.string(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "phrase", "n"])
+                yield group.phrases(group.joined & (often == 1))
 
     found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, n bigint")
     summed = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
