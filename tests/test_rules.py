@@ -45,9 +45,9 @@ def test_empty_id_and_tab_name_pass(spark):
 
 
 def test_clean_input_keeps_full_schema(spark):
-    df = clean_rows(spark, [("ev1", "crm", 100.0, utc(2024, 1, 15))])
+    df = clean_rows(spark, [("ord-7731", "warehouse", 0.0, utc(2023, 11, 2, 6)), ("ord-7732", "pos", 1_000_000.0, utc(2023, 11, 2, 7))])
     for rule_set in (None, []):
-        out = rules.find_issues(df, rule_set, "2024-01-16T00:00:00Z")
+        out = rules.find_issues(df, rule_set, "2023-11-03T02:00:00Z")
         assert out.count() == 0
         assert out.columns == list(rules.ISSUE_COLUMNS)
         assert dict(out.dtypes)["detected_at"] == "timestamp"
