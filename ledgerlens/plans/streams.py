@@ -3,11 +3,14 @@ dataset folder's delivery batches, their output tables read back."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators.incidents import QUIET
 from ledgerlens.plans import tables
 from ledgerlens.session import scratch_folder
-from ledgerlens.streaming import alert_stream
+from ledgerlens.streaming import alert_stream, incident_stream
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,10 @@ def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = alert_stream.StreamTables(scratch_folder(spark, "stream-alarms"))
     alert_stream.stream_alarm_windows(_stream(spark, data_dir), out)
     return alert_stream.read_alarms(spark, out)
+
+
+def stream_alert_incidents(spark: SparkSession, data_dir: str, quiet: timedelta = QUIET) -> DataFrame:
+    """Incidents of repeated alerts, which end after a quiet time, kept current on the alert stream."""
+    out = alert_stream.StreamTables(scratch_folder(spark, "stream-incidents"))
+    incident_stream.stream_incidents(_stream(spark, data_dir), out, quiet)
+    return incident_stream.read_incidents(spark, out, quiet)

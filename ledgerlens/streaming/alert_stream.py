@@ -83,7 +83,8 @@ def envelope_stream(spark: SparkSession, source: str, schema: T.StructType, file
     return reader.parquet(source)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait until a stream has ended, and fail if it did."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -107,9 +108,9 @@ def stream_history(stream: DataFrame, out: StreamTables) -> None:
     history = alert_ops.history(parsed).withColumn("handled_date", utc_date(F.col("handled_at")))
     rejects = alert_ops.rejected_alerts(stream)
     q1 = _file_sink(history, out.path("history"), out.checkpoint("history"), ("handled_date",), "alert_history")
-    _run(q1)
+    run_to_end(q1)
     q2 = _file_sink(rejects, out.path("rejects"), out.checkpoint("rejects"), (), "alert_rejects")
-    _run(q2)
+    run_to_end(q2)
 
 
 def read_history(spark: SparkSession, out: StreamTables) -> DataFrame:
@@ -119,7 +120,7 @@ def read_history(spark: SparkSession, out: StreamTables) -> DataFrame:
 def stream_metric_points(stream: DataFrame, out: StreamTables) -> None:
     """Emit one IssuesCount point per accepted alert, continuously."""
     points = alert_ops.metric_points(alert_ops.parse_alerts(stream)).withColumn("point_date", utc_date(F.col("ts")))
-    _run(_file_sink(points, out.path("metric_points"), out.checkpoint("metric_points"), ("point_date",), "alert_metrics"))
+    run_to_end(_file_sink(points, out.path("metric_points"), out.checkpoint("metric_points"), ("point_date",), "alert_metrics"))
 
 
 def read_metric_points(spark: SparkSession, out: StreamTables) -> DataFrame:
@@ -187,7 +188,7 @@ def stream_alarm_windows(stream: DataFrame, out: StreamTables) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
 
 
 def read_alarms(spark: SparkSession, out: StreamTables) -> DataFrame:
