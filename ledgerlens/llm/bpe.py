@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 WORD_END = "</w>"
@@ -230,6 +230,31 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
+def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ``text`` to every row of ``encoded``, from its ``tokens``.
+
+    The tokens' texts are joined by spaces, special tokens included.  Ids that the vocabulary lacks, and null
+    ones, are left out; no tokens give an empty text, and a null list a null one.  Every other column is kept;
+    a column named ``text`` is replaced.
+    """
+    name = _shipped(encoded, vocabulary)
+    encoded = encoded.drop("text")
+    schema = StructType([*encoded.schema.fields, StructField("text", StringType())])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load(SparkFiles.get(name))
+        for batch in batches:
+            for rows in slices(batch):
+                texts = []
+                for tokens in rows.column("tokens"):
+                    ids = tokens.values.drop_null().to_numpy(zero_copy_only=False) if tokens.is_valid else None
+                    known = None if ids is None else ids[(ids >= 0) & (ids < len(tokenizer.offsets) - 1)]
+                    texts.append(None if known is None else b"".join(tokenizer.decode(known)).decode())
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, "text"])
+
+    return encoded.mapInArrow(decode, schema)
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode every text and decode it again; returns digests of both.
 

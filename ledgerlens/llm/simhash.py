@@ -93,6 +93,17 @@ def close_fingerprints(prints: DataFrame, crowded: int = 64) -> DataFrame:
     return pairs.unionByName(families).distinct()
 
 
+def _classes(prints: DataFrame) -> DataFrame:
+    """The component of every distinct ``print``, and the smallest ``doc_id`` in it as ``component_id``."""
+    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    joined = stored(connected_components(close_fingerprints(firsts.select("print"))), "simhash-components")
+    grouped = firsts.join(joined.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "component", F.coalesce("component", "print")
+    )
+    lowest = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-lowest")
+    return stored(grouped.join(lowest, "component").select("print", "component", "component_id"), "simhash-classes")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Fingerprint and component of every document.
 
@@ -105,27 +116,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     are kept.  An empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", fingerprints("text", F.lit(shingle_words)).alias("print")), "simhash-prints")
-    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    joined = stored(connected_components(close_fingerprints(firsts.select("print"))), "simhash-components")
-    grouped = firsts.join(joined.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print")
-    )
-    lowest = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-lowest")
-    classes = stored(grouped.join(lowest, "component").select("print", "component_id"), "simhash-classes")
-    return prints.join(classes, "print").select(
+    return prints.join(_classes(prints), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each component, with all columns of ``docs``.
+    """Keep one row of each component, with all columns of ``docs``.
 
-    Of rows that repeat a ``doc_id``, one stays.  Rows without a ``doc_id`` stay,
-    since none of them can be named as the one to keep.
+    The row with the smallest ``doc_id`` stays; rows without one come last, and a hash of the
+    text decides between rows of the same id.  So different texts that share an id are judged
+    each by itself, and copies without an id go like any others.  Texts that are null or have
+    no words are copies of each other.  An empty table gives an empty result.
     """
-    found = near_duplicates(docs, shingle_words)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    named = docs.join(kept, docs.doc_id == F.col("kept_id"), "left_semi")
-    first = named.withColumn("row_of_id", F.row_number().over(order)).where("row_of_id = 1").drop("row_of_id")
-    return first.unionByName(docs.where("doc_id IS NULL"))
+    text_id = F.xxhash64("text")
+    prints = stored(
+        docs.select("doc_id", text_id.alias("text_id"), fingerprints("text", F.lit(shingle_words)).alias("print")), "simhash-prints"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+    kept = prints.join(_classes(prints), "print").groupBy("component").agg(first).select("first.doc_id", "first.text_id")
+    # The columns of a document stay together, so that none can clash with those used here.
+    rows = docs.select("doc_id", text_id.alias("text_id"), F.struct("*").alias("document"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_id"] == kept["text_id"])
+    repeats = Window.partitionBy("doc_id", "text_id").orderBy(F.lit(0))
+    return rows.join(kept, same, "left_semi").withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("document.*")

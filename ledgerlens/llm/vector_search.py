@@ -24,6 +24,9 @@ from ledgerlens.llm.storage import stored
 
 LEAF = 64
 LOWEST = np.iinfo(np.int64).min
+#: Below any key of whole numbers without a bound; doubles and their products stay far below 2^4096.
+UNBOUNDED_LOWEST = -(1 << 4096)
+as_whole_numbers = np.frompyfunc(int, 1, 1)
 
 
 @dataclass
@@ -60,21 +63,29 @@ def cover_tree(points: np.ndarray, members: np.ndarray | None = None) -> Node:
 
 
 class BestScores:
-    """The ``k`` best candidates of each query, as keys of score and position, so that no two are equal."""
+    """The ``k`` best candidates of each query, as keys of score and position, so that no two are equal.
+
+    Where the lengths of the vectors allow products that doubles or 64-bit keys can't hold
+    exactly, Python's whole numbers take their place.
+    """
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
         self.queries, self.query_ids, self.data, self.data_ids = queries, query_ids, data, data_ids
         self.base = len(data) + 1  # data come by rising id: an earlier position wins a tie
-        self.best = np.full((len(queries), k), LOWEST)
+        longest = np.linalg.norm(queries, axis=1).max() * np.linalg.norm(data, axis=1).max()
+        self.bounded = bool(longest < 2**53 and longest * self.base < 2**62)
+        self.lowest = LOWEST if self.bounded else UNBOUNDED_LOWEST
+        self.factors = (queries, data) if self.bounded else (as_whole_numbers(queries), as_whole_numbers(data))
+        self.best = np.full((len(queries), k), self.lowest, np.int64 if self.bounded else object)
 
     def worst(self, node: Node) -> float:
         lowest = self.best[node.members].min()
-        return -math.inf if lowest == LOWEST else lowest // self.base
+        return -math.inf if lowest == self.lowest else lowest // self.base
 
     def compare(self, some: np.ndarray, others: np.ndarray) -> None:
-        scores = (self.queries[some] @ self.data[others].T).astype(np.int64)
-        keys = scores * self.base + (self.base - 1 - others)
-        keys[self.query_ids[some][:, None] == self.data_ids[others]] = LOWEST
+        scores = (self.factors[0][some] @ self.factors[1][others].T).astype(self.best.dtype)
+        keys = scores * self.base + (self.base - 1 - others).astype(self.best.dtype)
+        keys[self.query_ids[some][:, None] == self.data_ids[others]] = self.lowest
         k = self.best.shape[1]
         both = np.concatenate([self.best[some], keys], axis=1)
         self.best[some] = np.partition(both, -k, axis=1)[:, -k:]
@@ -96,7 +107,8 @@ class BestScores:
     def most(one: Node, other: Node) -> float:
         """The highest product that two points of the nodes can have."""
         lengths = np.linalg.norm(one.centre) * other.radius + np.linalg.norm(other.centre) * one.radius
-        return float(one.centre @ other.centre + lengths + one.radius * other.radius) + 1e-3
+        bound = float(one.centre @ other.centre + lengths + one.radius * other.radius)
+        return bound + 1e-3 + 1e-9 * float(np.linalg.norm(one.centre) * np.linalg.norm(other.centre) + lengths)  # for rounding
 
 
 def search_blocks(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int]]:
@@ -110,9 +122,9 @@ def search_blocks(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> Iterator
         ids, query_ids = given["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         found = BestScores(wanted, query_ids, points, ids, k)
         found.search(cover_tree(wanted), cover_tree(points))
-        rows, columns = np.nonzero(found.best != LOWEST)
+        rows, columns = np.nonzero(found.best != found.lowest)
         keys = found.best[rows, columns]
-        yield from zip(query_ids[rows], ids[found.base - 1 - keys % found.base], keys // found.base)
+        yield from zip(query_ids[rows], ids[(found.base - 1 - keys % found.base).astype(np.int64)], keys // found.base)
 
 
 def nearest_by_product(
@@ -125,7 +137,7 @@ def nearest_by_product(
     coordinate, take no part; of rows that repeat an id, the one with the smallest vector
     does.  A row is no candidate for the query with its own id.  Vectors of different
     lengths are not compared.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
-    of equal scores, the smaller id comes first.
+    of equal scores, the smaller id comes first.  Scores are exact; one that exceeds a BIGINT is an error.
     """
     data, asked = stored(_usable(vectors), "vectors"), stored(_usable(queries), "vector-queries")
     data_blocks, query_blocks = (max(1, -(-t.count() // n)) for t, n in ((data, data_rows), (asked, query_rows)))

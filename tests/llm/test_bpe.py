@@ -63,3 +63,14 @@ def test_tables(spark, vocabulary, library):
     assert encoded.columns == [*docs.columns, "tokens"]
     assert sorted(len(r.tokens) for r in encoded.collect()) == sorted(n for _, n, *_ in expected)
     assert bpe.token_digests(documents(spark, []), vocabulary).count() == 0
+
+
+def test_ids_decode_to_texts_as_in_the_library(spark, vocabulary, library):
+    lists = [library.encode(text, add_special_tokens=False).ids for text in TEXTS] + [[], [5, None, 6], [10**9, 7, -1], None]
+    encoded = spark.createDataFrame([(i, ids, "old") for i, ids in enumerate(lists)], "doc_id int, tokens array<int>, text string")
+    decoded = bpe.decode_documents(encoded, vocabulary)
+    assert decoded.columns == ["doc_id", "tokens", "text"]
+    known = [None if ids is None else [i for i in ids if i is not None and 0 <= i < 10**6] for ids in lists]
+    expected = [None if ids is None else library.decode(ids, skip_special_tokens=False) for ids in known]
+    assert [r.text for r in decoded.orderBy("doc_id").collect()] == expected
+    assert bpe.decode_documents(encoded.limit(0), vocabulary).count() == 0

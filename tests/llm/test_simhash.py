@@ -66,7 +66,14 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == [-4, 1, 2, 7, 8, 9, 10, 11]
-    assert kept.where("doc_id IS NULL").count() == 2
+    assert kept.where("doc_id IS NULL").count() == 0  # both have a copy with an id
+
+
+def test_rows_are_judged_by_their_text_whatever_their_id(spark):
+    texts = [(1, sentence(1, 60)), (1, sentence(2, 60)), (1, sentence(2, 60)), (2, sentence(2, 60)), (None, sentence(3, 60)), (None, sentence(3, 60))]
+    rows = spark.createDataFrame([(i, t, "kept", "kept") for i, t in texts], "doc_id bigint, text string, kept_id string, repeat string")
+    kept = simhash.drop_near_duplicates(rows)
+    assert rows_of(kept) == sorted({(i, t, "kept", "kept") for i, t in texts if i != 2}, key=repr)
 
 
 def test_empty_table(spark):

@@ -33,3 +33,12 @@ def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(50, [1.0, 1.0]), (51, [2.0, 0.0])], "vec_id bigint, vector array<double>")
     assert rows_of(nearest_by_product(table, table, 5)) == [(50, 1, 51, 2), (51, 1, 50, 2)]
     assert nearest_by_product(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_scores_of_large_coordinates_are_exact(spark):
+    draw = np.random.default_rng(4)
+    for size in (100_000, 10**8):  # the products of the second kind exceed what a double holds exactly
+        vectors = [(i, draw.integers(-size, size, 16).tolist()) for i in range(300)]
+        vectors += [(1_000 + i, [x + (j == i) for j, x in enumerate(vectors[3][1])]) for i in range(16)]
+        table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in vectors], "vec_id bigint, vector array<double>")
+        assert rows_of(nearest_by_product(table, table.where("vec_id % 50 = 0"), 5)) == plain(vectors, [(i, v) for i, v in vectors if i % 50 == 0], 5)
