@@ -56,6 +56,10 @@ _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]
 # integer here (only one at or beyond 10^18 written with ".0" would be).
 _JSON_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[2-3][0-9]),0\))$"
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# JSON text in parts: strings, signs that open, close or separate, and what lies between.
+_JSON_PARTS = rf'{_JSON_STRING}|[{{}}\[\],]|[^"{{}}\[\],]++'
+
 
 def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -124,6 +128,33 @@ def strict_object(text: Column, keys: Sequence[str]) -> Column:
     return accepted_object(strict_parse(text, keys))
 
 
+def written_members(text: Column) -> Column:
+    """The members of the JSON object ``text``: each ``name``, and its ``value`` character by character as written.
+
+    Parsers give ``1e3`` back as ``1000.0`` and drop the spaces inside nested values.  Here the object is
+    cut at the commas between its own members instead.  ``text`` must have passed ``strict_object``.
+    """
+
+    def step(state: Column, part: Column) -> Column:
+        depth = state["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        between = (part == ",") & (depth == 1)
+        outermost = (depth != state["depth"]) & (F.least(depth, state["depth"]) == 0)
+        cuts = F.when(between | outermost, F.array_append(state["cuts"], state["at"])).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), (state["at"] + F.length(part)).alias("at"), cuts.alias("cuts"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(1).alias("at"), F.array().cast("array<int>").alias("cuts"))
+    cuts = F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0)), start, step, lambda state: state["cuts"])
+    spans = F.arrays_zip(F.slice(cuts, 1, F.size(cuts) - 1).alias("a"), F.slice(cuts, 2, F.size(cuts) - 1).alias("b"))
+
+    def member(span: Column) -> Column:
+        whole = F.substring(text, span["a"] + 1, span["b"] - span["a"] - 1)
+        name = F.from_json(F.concat(F.lit("["), F.regexp_extract(whole, _JSON_STRING, 0), F.lit("]")), "array<string>")[0]
+        value = F.regexp_replace(whole, rf"^\s*{_JSON_STRING}\s*:", "")
+        return F.struct(name.alias("name"), F.btrim(value, F.lit(" \t\r\n")).alias("value"))
+
+    return F.transform(spans, member)
+
+
 def json_kind(value: Column) -> Column:
     """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, ...
 

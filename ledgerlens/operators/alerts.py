@@ -10,6 +10,8 @@ shuffle; the per-record tables explode with the record's position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,8 +113,7 @@ def _staged(record: Column) -> Column:
         sns["Timestamp"].alias("published_at"),
         (sns.isNull() | sns["Message"].isNull()).alias("no_message"),
         J.strict_parse(sns["Message"], ALERT_KEYS).alias("stage"),
-        # Text fields hold a string's content, and any other value as it is written.
-        F.from_json(sns["Message"], ", ".join(f"{k} string" for k in ALERT_KEYS), J.STRICT_JSON_OPTIONS).alias("texts"),
+        sns["Message"].alias("message"),
     )
 
 
@@ -129,6 +130,21 @@ def _count(doc: Column) -> Column:
     return J.json_bigint(value, J.json_kind(value))
 
 
+def _written() -> Column:
+    """The members of the message as written, where a text field holds neither a string nor null."""
+    kinds = [J.json_kind(F.col("doc")[key]) for key in ALERT_KEYS if key != "issues_count"]
+    return F.when(reduce(or_, [~kind.isin("STRING", "VOID") for kind in kinds]), J.written_members(F.col("message")))
+
+
+def _text(key: str) -> Column:
+    """A string's content, NULL for null, and any other value as it is written; the last one of a repeated key."""
+    value = F.col("doc")[key]
+    kind = J.json_kind(value)
+    same = F.filter("written", lambda member: member["name"] == key)
+    other = F.when(kind != "VOID", F.try_element_at(same, F.lit(-1))["value"])
+    return F.when(J.is_json_string(kind), J.json_string(value, kind)).otherwise(other).alias(key)
+
+
 def _reason(staged: Column) -> Column:
     """The first failing check of a staged record, or NULL when it is a valid alert."""
     doc = _doc(staged)
@@ -177,15 +193,14 @@ def unpack(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         staged["published_at"].alias("published_at"),
         _reason(staged).alias("reason"),
         _doc(staged).alias("doc"),
-        staged["texts"].alias("texts"),
+        staged["message"].alias("message"),
         *carry,
     )
 
 
 def parse_alerts(envelopes: DataFrame) -> DataFrame:
     """Accepted records: complete, well-formed alerts with their delivery context."""
-    records = unpack(envelopes).where(F.col("reason").isNull())
-    doc = F.col("doc")
+    records = unpack(envelopes).where(F.col("reason").isNull()).withColumn("written", _written())
     return records.select(
         "batch_id",
         "record_index",
@@ -193,11 +208,11 @@ def parse_alerts(envelopes: DataFrame) -> DataFrame:
         "published_at",
         "received_at",
         "environment",
-        "texts.event",
-        "texts.execution_date",
-        "texts.source_system",
-        _count(doc).alias("issues_count"),
-        "texts.severity",
+        _text("event"),
+        _text("execution_date"),
+        _text("source_system"),
+        _count(F.col("doc")).alias("issues_count"),
+        _text("severity"),
     )
 
 

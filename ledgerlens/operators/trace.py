@@ -69,10 +69,15 @@ def _braces(outside: Column) -> Column:
     return F.aggregate(F.slice(pieces, 2, F.size(pieces)), F.struct(F.lit(1).alias("open"), F.lit(False).alias("more")), step)
 
 
-def _is_json(text: Column) -> Column:
+def _as_member(text: Column) -> Column:
+    """The parse of any text as the value of an object: it succeeds if the text is strict JSON."""
+    return J.strict_parse(F.concat(F.lit('{"value":'), text, F.lit("}")), ["value"])
+
+
+def _is_json(text: Column, as_member: Column) -> Column:
     """Whether the text is one strict JSON value of any type."""
-    wrapped = J.strict_object(F.concat(F.lit('{"value":'), text, F.lit("}")), ["value"])
-    return wrapped.isNotNull() & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return J.accepted_object(as_member).isNotNull() & F.coalesce(single, F.lit(False))
 
 
 def quarantine_reasons(malformed: DataFrame) -> DataFrame:
@@ -82,7 +87,12 @@ def quarantine_reasons(malformed: DataFrame) -> DataFrame:
     staged = malformed.withColumn("_text", J.trimmed(F.col("line"))).withColumn(
         "_outside", F.regexp_replace("_text", QUOTED, '"')
     )
-    staged = staged.withColumn("_braces", F.when(text.startswith("{"), _braces(outside)))
+    staged = staged.withColumns(
+        {
+            "_braces": F.when(text.startswith("{"), _braces(outside)),
+            "_value": F.when(~text.startswith("{"), _as_member(text)),
+        }
+    )
     damage = (
         F.when(text.rlike(rf"^\{{{SPACE}*'"), "single_quotes")
         .when(F.col("_braces.open") > 0, "truncated")
@@ -91,7 +101,7 @@ def quarantine_reasons(malformed: DataFrame) -> DataFrame:
         .when(outside.rlike(rf":{SPACE}*[,}}]"), "missing_value")
         .otherwise("other")
     )
-    others = F.when(_is_json(text), "array_or_scalar").when(text.contains(";"), "delimited_text").otherwise("other")
+    others = F.when(_is_json(text, F.col("_value")), "array_or_scalar").when(text.contains(";"), "delimited_text").otherwise("other")
     reason = F.when(text.startswith("{"), damage).otherwise(others)
     return staged.groupBy("ingest_date", reason.alias("reason")).agg(
         F.count("*").alias("lines"), F.count_distinct("file_name").alias("files"), F.min("seq").alias("first_seq")
@@ -100,8 +110,7 @@ def quarantine_reasons(malformed: DataFrame) -> DataFrame:
 
 def key_types(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """The top-level keys of all records by the type of their value: how many records, and since when."""
-    classified = raw.classify(lines).where(F.col("kind") == raw.RECORD)
-    objects = classified.select("ingest_date", F.try_parse_json(J.trimmed(F.col("line"))).alias("object"))
+    objects = raw.of_kind(lines.select("ingest_date", "line"), raw.RECORD).select("ingest_date", F.try_parse_json(J.trimmed(F.col("line"))).alias("object"))
     fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer()))
     kind = J.json_kind(F.col("value"))
     json_type = (

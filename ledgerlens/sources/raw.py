@@ -166,6 +166,17 @@ def classify(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def of_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """The landed lines of one kind.
+
+    They are selected with a generator: a filter on ``kind`` would be pushed below
+    the parse, with a copy of the parse for each of its tests.
+    """
+    row = F.struct(*[F.col(c) for c in lines.columns])
+    chosen = F.explode(F.when(F.col("kind") == kind, F.array(row))).alias("row")
+    return classify(lines).select(chosen).select("row.*")
+
+
 def _kinds(doc: Column, keys) -> list[Column]:
     return [J.json_kind(doc[k]).alias(f"_kind_{k}") for k in keys]
 
@@ -236,7 +247,7 @@ def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Malformed lines, exactly as landed, with their position."""
-    return classify(lines).where(F.col("kind") == MALFORMED).select(*QUARANTINE_COLUMNS)
+    return of_kind(lines.select(*QUARANTINE_COLUMNS), MALFORMED)
 
 
 def read_records(

@@ -92,6 +92,22 @@ def test_accepted_and_rejected(batches):
     }
 
 
+def test_values_that_are_no_text_keep_their_characters(spark):
+    # Made-up messages with numbers, nested values and a repeated, escaped key where text belongs.
+    messages = [
+        r'{"event": 1e3 , "execution_date" : true, "source_system": {"a":  1.0, "event": [1,  2]}, "issues_count": 1, "severity": 1.50}',
+        r'{"event":"x,}","\u0065vent":12345678901234567890123.10,"execution_date":null,"source_system":[ {"é\"}":"]"} ],'
+        r'"issues_count":2,"severity":"a\tb"}',
+    ]
+    batch = spark.createDataFrame([(1, utc(2025, 2, 2), "prod", [record(m) for m in messages])], ENVELOPE)
+    fields = ("event", "execution_date", "source_system", "severity")
+    got = {r.record_index: tuple(r[f] for f in fields) for r in alerts.parse_alerts(batch).collect()}
+    assert got == {
+        0: ("1e3", "true", '{"a":  1.0, "event": [1,  2]}', "1.50"),
+        1: ("12345678901234567890123.10", None, r'[ {"é\"}":"]"} ]', "a\tb"),
+    }
+
+
 def test_tally_law(batches):
     got = {r.batch_id: (r.processed, r.errors) for r in alerts.tally(batches).collect()}
     assert got == {1: (2, 1), 2: (0, 3), 3: (0, 3), 4: (0, 0), 5: (0, 0), 6: (2, 0)}

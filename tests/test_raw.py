@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import brute_force
 from helpers import as_utc, lines_df, utc
+from ledgerlens.operators import trace
 from ledgerlens.sources import raw
 
 # Made-up lines covering every shape of good and bad input.
@@ -133,6 +134,15 @@ def test_records_plan_parses_once(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_chosen_kinds_of_lines_are_parsed_once(spark, small_dir):
+    lines = raw.read_lines(spark, f"{small_dir}/raw_metric_lines.parquet")
+    # Reasons parse malformed lines once more, as values of their own.
+    parses = {1: [raw.quarantine(lines), trace.key_types(spark, lines)], 2: [trace.quarantine_reasons(raw.quarantine(lines))]}
+    for times, results in parses.items():
+        for df in results:
+            assert df._jdf.queryExecution().executedPlan().toString().count("from_json") == times
+
+
 def test_reads_landed_day_folders(spark, workdir):
     # Made-up JSON-lines files in two day folders; only the chosen day is read.
     import os
