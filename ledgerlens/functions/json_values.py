@@ -24,9 +24,9 @@ STRICT_JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_malformed",
 }
 
-# A VARIANT holds numbers of over 38 digits as DOUBLE.  Objects whose text has that
-# many digits in a row keep it in this field, so that such ids can be read in full.
-LONG_NUMBERS = "_long_numbers"
+# A VARIANT holds numbers of over 38 digits as DOUBLE.  Objects keep their text in this
+# field, so that such ids can be read in full.
+TEXT = "_text"
 
 # Earliest and latest instant a TIMESTAMP column may hold here, in epoch seconds
 # (0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999999Z), kept as exact decimals.
@@ -48,7 +48,6 @@ _ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 # An integer literal is stored as an integer type, or as DECIMAL(p,0) with
 # p >= 19 when it does not fit in 64 bits.  A literal with a zero fraction
@@ -79,19 +78,22 @@ def accept_repeated_keys(df: DataFrame) -> None:
 
 
 def _single_json_value(text: Column) -> Column:
-    """True when nothing but white space follows the first JSON value in ``text``.
+    """True when nothing but white space follows the first JSON object in ``text``, which must parse.
 
     Jackson stops after the first value, so trailing text is detected by
     wrapping the line.  As the value of a one-key object, any trailing text
     either fails to parse or adds keys, unless it starts by closing that object
     with ``}``.  As the only element of an array, a trailing ``}`` fails to
     parse.  The array wrapper is only needed when a ``}`` follows a ``}``.
+
+    An object that ends at the only ``}`` of the text has nothing after it, so most
+    lines need no second parse.
     """
     as_member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     may_close_twice = text.rlike(r"\}\s*\}")
     single = (F.size(as_member) == 1) & (~may_close_twice | (as_array == 1))
-    return F.coalesce(single, F.lit(False))
+    return F.when(F.instr(text, "}") == F.length(text), True).otherwise(F.coalesce(single, F.lit(False)))
 
 
 def strict_parse(text: Column, keys: Sequence[str]) -> Column:
@@ -105,7 +107,7 @@ def strict_parse(text: Column, keys: Sequence[str]) -> Column:
     return F.struct(
         F.from_json(text, schema, STRICT_JSON_OPTIONS).alias("parsed"),
         _single_json_value(text).alias("single"),
-        F.when(text.rlike(r"[0-9]{39}"), text).alias("long_numbers"),
+        text.alias("text"),
     )
 
 
@@ -113,7 +115,7 @@ def accepted_object(stage: Column) -> Column:
     """Second stage of ``strict_object``: the object, or NULL when the text was not one."""
     parsed = stage["parsed"]
     ok = parsed.isNotNull() & parsed["_malformed"].isNull() & stage["single"]
-    return F.when(ok, parsed.dropFields("_malformed").withField(LONG_NUMBERS, stage["long_numbers"]))
+    return F.when(ok, parsed.dropFields("_malformed").withField(TEXT, stage["text"]))
 
 
 def strict_object(text: Column, keys: Sequence[str]) -> Column:
@@ -178,7 +180,7 @@ def is_json_string(kind: Column) -> Column:
 
 def text_or_integer(doc: Column, key: str, kind: Column) -> Column:
     """A JSON string's content, or an integer JSON number's digits, however many; else NULL."""
-    digits = F.get_json_object(doc[LONG_NUMBERS], f"$.{key}")
+    digits = F.get_json_object(doc[TEXT], f"$.{key}")
     return F.when(is_json_string(kind) | is_json_integer(kind), F.try_variant_get(doc[key], "$", "string")).when(
         (kind == "DOUBLE") & digits.rlike(r"^-?[0-9]+\z"), digits
     )
@@ -221,31 +223,34 @@ def _seconds_to_instant(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
-def event_instant(value: Column, kind: Column, text: Column | None = None) -> Column:
+def written_instant(text: Column) -> Column:
+    """The instant that ``YYYY-MM-DD[T ]HH:MM:SS[.ffffff][Z|+HH:MM|-HH:MM]`` names, with no zone meaning UTC; else NULL."""
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
+
+
+def event_instant(value: Column, kind: Column, text: Column | None = None, written: Column | None = None) -> Column:
     """Interpret a JSON value as a UTC instant, independent of the session time zone.
 
     * a JSON number, or a string of digits only: epoch seconds (fractions kept
       to the microsecond);
-    * ``YYYY-MM-DD[T ]HH:MM:SS[.ffffff][Z|+HH:MM|-HH:MM]``: that instant, with no
-      zone meaning UTC;
+    * a string that ``written_instant`` reads: that instant;
     * anything else, impossible calendar dates and instants outside years
       1-9999: NULL.
 
-    ``text`` may be the value's string form, projected once beforehand.
+    ``text`` may be the value's string form and ``written`` its ``written_instant``,
+    projected once beforehand.
     """
     text = F.try_variant_get(value, "$", "string") if text is None else text
+    written = written_instant(text) if written is None else written
     numeric_seconds = F.try_variant_get(value, "$", "decimal(38,6)")
     digit_seconds = text.try_cast("decimal(38,6)")
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    parsed = zoned.try_cast("timestamp")
-    parsed_micros = F.unix_micros(parsed)
+    in_range = F.unix_micros(written).between(F.lit(MIN_EPOCH_MICROS), F.lit(MAX_EPOCH_MICROS))
     return (
-        F.when(is_json_number(kind), _seconds_to_instant(numeric_seconds))
+        F.when(is_json_string(kind) & in_range, written)
+        .when(is_json_number(kind), _seconds_to_instant(numeric_seconds))
         .when(is_json_string(kind) & text.rlike(_DIGITS), _seconds_to_instant(digit_seconds))
-        .when(
-            is_json_string(kind) & text.rlike(_ISO_INSTANT),
-            F.when(parsed_micros.between(F.lit(MIN_EPOCH_MICROS), F.lit(MAX_EPOCH_MICROS)), parsed),
-        )
     )
 
 

@@ -147,7 +147,8 @@ def _parsed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     that column, so each line is tokenized once however often ``doc`` is used.
     """
     J.accept_repeated_keys(lines)
-    staged = lines.select("*", J.strict_parse(J.trimmed(F.col("line")), keys).alias("_stage"))
+    text = lines.select("*", J.trimmed(F.col("line")).alias("_text"))
+    staged = text.select("*", J.strict_parse(F.col("_text"), keys).alias("_stage"))
     return staged.select(*lines.columns, J.accepted_object(F.col("_stage")).alias("doc"))
 
 
@@ -181,32 +182,27 @@ def _kinds(doc: Column, keys) -> list[Column]:
     return [J.json_kind(doc[k]).alias(f"_kind_{k}") for k in keys]
 
 
-_TEXT_KEYS = ("metric_value", "event_ts")
-
-
 def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "doc") -> DataFrame:
     """Add the typed report fields (and extras) of the parsed object ``doc``.
 
-    The JSON type of each value, and the string form of the values that are
-    tested as text, are projected once and reused by every test; these helper
-    columns are dropped afterwards.
+    The JSON type of each value, and the text and instant of the event time, are
+    projected once and reused by every test; these helper columns are dropped
+    afterwards.
     """
     keys = (*REPORT_KEYS, *(EXTRA_KEYS if with_extras else ()))
     d = F.col(doc)
-    texts = [F.try_variant_get(d[k], "$", "string").alias(f"_text_{k}") for k in _TEXT_KEYS]
-    staged = parsed.select("*", *_kinds(d, keys), *texts)
+    time = F.try_variant_get(d["event_ts"], "$", "string").alias("_time")
+    staged = parsed.select("*", *_kinds(d, keys), time)
+    staged = staged.select("*", J.written_instant(F.col("_time")).alias("_instant"))
 
     def kind(k: str) -> Column:
         return F.col(f"_kind_{k}")
 
-    def text(k: str) -> Column:
-        return F.col(f"_text_{k}")
-
     typed = {
         "event_id": J.text_or_integer(d, "event_id", kind("event_id")),
         "source_system": J.text_or_integer(d, "source_system", kind("source_system")),
-        "metric_value": J.metric_number(d["metric_value"], kind("metric_value"), text("metric_value")),
-        "event_ts": J.event_instant(d["event_ts"], kind("event_ts"), text("event_ts")),
+        "metric_value": J.metric_number(d["metric_value"], kind("metric_value")),
+        "event_ts": J.event_instant(d["event_ts"], kind("event_ts"), F.col("_time"), F.col("_instant")),
     }
     if with_extras:
         typed.update(
@@ -217,8 +213,7 @@ def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "
                 "schema_version": J.json_bigint(d["schema_version"], kind("schema_version")),
             }
         )
-    helpers = [f"_kind_{k}" for k in keys] + [f"_text_{k}" for k in _TEXT_KEYS]
-    return staged.withColumns(typed).drop(*helpers)
+    return staged.withColumns(typed).drop(*[f"_kind_{k}" for k in keys], "_time", "_instant")
 
 
 def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
@@ -231,8 +226,8 @@ def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
     """
     J.accept_repeated_keys(lines)
     extras = EXTRA_KEYS if with_extras else ()
-    stage = J.strict_parse(J.trimmed(F.col("line")), (*REPORT_KEYS, *extras))
-    staged = lines.select("seq", "ingest_date", "file_name", stage.alias("_stage"))
+    text = lines.select("seq", "ingest_date", "file_name", J.trimmed(F.col("line")).alias("_text"))
+    staged = text.select("*", J.strict_parse(F.col("_text"), (*REPORT_KEYS, *extras)).alias("_stage"))
     doc = J.accepted_object(F.col("_stage"))
     # Selecting records with a generator rather than a filter keeps the parse
     # in one place: a filter on the parsed object would be pushed below the

@@ -186,3 +186,11 @@ def test_instants_at_the_edges_of_the_range(spark):
     df = raw.records(lines_df(spark, lines)).select("event_id", F.col("event_ts").isNotNull().alias("known"))
     got = {r.event_id: r.known for r in df.collect()}
     assert got == {"0": True, "1": False, "2": True, "3": False, "4": True, "5": False, "6": True, "7": False}
+
+
+def test_each_line_is_trimmed_and_its_time_read_once(spark):
+    lines = lines_df(spark, ['{"event_id": "a", "event_ts": "2024-01-15T00:00:00Z"}'])
+    for typed in (raw.records(lines), raw.with_typed_fields(raw.classify(lines)).select("event_id", "event_ts")):
+        plan = typed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("trim(line") == 1
+        assert plan.count("as timestamp)") == 1
