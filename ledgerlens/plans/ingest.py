@@ -137,7 +137,6 @@ def ingest_days(
         raise ValueError("source_system must name a system")
     run_ts = run_instant(run_ts)
     selected = raw.select_days(lines, days)
-    _require_days_present(selected, days)
 
     one_system = source_system if source_system not in (None, clean_ops.ALL_SYSTEMS) else None
 
@@ -159,6 +158,7 @@ def ingest_days(
     cleaned = clean_ops.clean_events(clean_ops.filter_source(records, source_system), run_ts)
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        _require_days_present(typed, days)  # before any write; the typed lines are needed anyway
         issues = rule_ops.find_issues(cleaned, rules, run_ts)
         lake.merge_silver(cleaned, paths.silver, owned("source_system"))
         if catalog_table:

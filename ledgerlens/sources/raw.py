@@ -112,7 +112,7 @@ def numbered_lines(text: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("_first"), F.count("*").alias("_lines"))
         .select("file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
     )
-    numbered = rows.join(blocks, ["file_name", "_block"])
+    numbered = rows.join(F.broadcast(blocks), ["file_name", "_block"])  # so the text itself is not moved
     line_no = (F.col("_before") + F.col("seq") - F.col("_first") + 1).cast("int").alias("line_no")
     return numbered.select("seq", "ingest_date", "file_name", line_no, "line")
 

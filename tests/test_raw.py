@@ -194,3 +194,14 @@ def test_each_line_is_trimmed_and_its_time_read_once(spark):
         plan = typed._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("trim(line") == 1
         assert plan.count("as timestamp)") == 1
+
+
+def test_numbering_landed_lines_does_not_move_them(spark, workdir):
+    spark.createDataFrame([("{}",)], "line string").write.text(f"{workdir}/event_date=2024-01-15")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too large to be sent to every task
+    try:
+        plan = raw.read_landed_files(spark, workdir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
