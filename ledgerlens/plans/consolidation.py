@@ -96,12 +96,16 @@ def update_reports(cleaned: DataFrame, days: list[date], stored: ReportTables) -
 def consolidate_reports(spark: SparkSession, data_dir: str, days_per_run: int = 1) -> DataFrame:
     """All ingest days loaded in runs of a day each that keep the reports current; the health report read back."""
     folder = scratch_folder(spark, "consolidation")
-    records = tables.stored(tables.records(spark, data_dir), f"{folder}/records")
+    # Stored by ingest day, so that a run lists and reads the files of its own day only.
+    records = tables.records(spark, data_dir)
+    records.write.partitionBy("ingest_date").parquet(f"{folder}/records")
     stored = ReportTables(f"{folder}/reports")
-    days = sorted(row[0] for row in records.select("ingest_date").distinct().collect())
+    by_day = lake.read_partitioned(spark, f"{folder}/records", records.schema)
+    days = sorted(row[0] for row in by_day.select("ingest_date").distinct().collect())
     for start in range(0, len(days), days_per_run):
         of_run = days[start : start + days_per_run]
-        cleaned = clean.clean_events(records.where(F.col("ingest_date").isin(of_run)), run_instant()).persist()
+        landed = lake.read_days(spark, f"{folder}/records", records.schema, "ingest_date", of_run)
+        cleaned = clean.clean_events(landed, run_instant()).persist()
         lake.merge_silver(cleaned, f"{folder}/silver")
         update_reports(cleaned, of_run, stored)
         cleaned.unpersist()
