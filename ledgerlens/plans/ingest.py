@@ -147,13 +147,7 @@ def ingest_days(
             return of_days
         return of_days & (F.col(system_column) == clean_ops.normalize_name(F.lit(one_system)))
 
-    # Persist the typed fields once; the line text is only needed again for quarantined lines.
-    typed = (
-        raw.with_typed_fields(raw.classify(selected))
-        .withColumn("line", F.when(F.col("kind") == raw.MALFORMED, F.col("line")))
-        .select("kind", *raw.RECORD_COLUMNS, "line_no", "line")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    typed = raw.typed_lines(selected).persist(StorageLevel.MEMORY_AND_DISK)
     records = typed.where(F.col("kind") == raw.RECORD).select(*raw.RECORD_COLUMNS)
     cleaned = clean_ops.clean_events(clean_ops.filter_source(records, source_system), run_ts)
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)

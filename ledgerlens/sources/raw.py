@@ -216,6 +216,15 @@ def with_typed_fields(parsed: DataFrame, with_extras: bool = False, doc: str = "
     return staged.withColumns(typed).drop(*[f"_kind_{k}" for k in keys], "_time", "_instant")
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every landed line with its kind and typed report fields; only malformed lines keep their text.
+
+    Nothing else needs the text again, and it is most of what a line takes up when it is cached.
+    """
+    text = F.when(F.col("kind") == MALFORMED, F.col("line"))
+    return with_typed_fields(classify(lines)).withColumn("line", text).select("kind", *RECORD_COLUMNS, "line_no", "line")
+
+
 def records(lines: DataFrame, with_extras: bool = False) -> DataFrame:
     """Typed raw records: one row per record line, with a fixed explicit schema.
 

@@ -46,8 +46,7 @@ def _load(paths: LakePaths, rules: list[rule_ops.Rule] | None, run_ts: datetime
     def load(batch: DataFrame, batch_id: int) -> None:
         spark, now = batch.sparkSession, run_instant(run_ts)
         number = F.lit(batch_id).cast("bigint").alias("micro_batch")
-        typed = raw.with_typed_fields(raw.classify(raw.numbered_lines(batch)))
-        typed = typed.select("kind", *raw.RECORD_COLUMNS, "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
+        typed = raw.typed_lines(raw.numbered_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = sorted(row[0] for row in typed.select("ingest_date").distinct().collect())
             malformed = typed.where(F.col("kind") == raw.MALFORMED).select(*raw.QUARANTINE_COLUMNS, number)

@@ -205,3 +205,9 @@ def test_numbering_landed_lines_does_not_move_them(spark, workdir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_malformed_lines_keep_their_text(spark):
+    day = utc(2024, 1, 15).date()
+    typed = raw.typed_lines(lines_df(spark, [(day, '{"event_id": "a"}'), (day, " "), (day, "{cut")]))
+    assert sorted((r.kind, r.event_id, r.line) for r in typed.collect()) == [("blank", None, None), ("malformed", None, "{cut"), ("record", "a", None)]
