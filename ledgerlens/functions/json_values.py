@@ -61,7 +61,8 @@ _JSON_PARTS = rf'{_JSON_STRING}|[{{}}\[\],]|[^"{{}}\[\],]++'
 
 
 def trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space around it; most lines are a bare object, which needs no search for any."""
+    return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:
