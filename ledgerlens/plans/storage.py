@@ -30,8 +30,9 @@ def silver_merge_replay(spark: SparkSession, data_dir: str, run_ts: datetime | s
 
 def silver_overwrite_replay(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """The plain (system, day) partition-overwrite load, replayed over every ingest day."""
-    path = scratch_folder(spark, "silver-overwrite")
-    cleaned = clean_ops.clean_events(tables.records(spark, data_dir), run_instant(run_ts))
+    root = scratch_folder(spark, "silver-overwrite")
+    path = f"{root}/silver"
+    cleaned = tables.stored(clean_ops.clean_events(tables.records(spark, data_dir), run_instant(run_ts)), f"{root}/cleaned")
     lake.overwrite_silver(cleaned, path)
     return lake.read_overwritten_silver(spark, path)
 

@@ -19,7 +19,6 @@ from functools import reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,21 +187,20 @@ def overwrite_silver(clean: DataFrame, path: str) -> None:
     ``clean`` spans several ingest days it is first reduced to what running them
     one by one in ascending order leaves: in each partition, only the rows of
     its latest ingest day.  '' and NULL systems share one partition.
+
+    ``clean`` is read twice, so it should be stored when it spans much.
     """
     part_system = F.when(F.col("source_system") != "", F.col("source_system"))
-    rows = clean.withColumn("source_system", part_system).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = clean.withColumn("source_system", part_system)
     latest = rows.groupBy("source_system", "event_date").agg(F.max("ingest_date").alias("_last_ingest"))
     keep = rows.join(
-        latest,
+        F.broadcast(latest),  # one row per partition, so that only the rows to keep are moved
         rows["source_system"].eqNullSafe(latest["source_system"])
         & rows["event_date"].eqNullSafe(latest["event_date"])
         & (rows["ingest_date"] == latest["_last_ingest"]),
         "left_semi",
     )
-    try:
-        overwrite_partitions(keep.select(*[f.name for f in OVERWRITE_SCHEMA.fields]), path, OVERWRITE_PARTITIONS)
-    finally:
-        rows.unpersist()
+    overwrite_partitions(keep.select(*[f.name for f in OVERWRITE_SCHEMA.fields]), path, OVERWRITE_PARTITIONS)
 
 
 def read_overwritten_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -65,3 +65,13 @@ def test_a_repair_that_stopped_is_completed(spark, workdir):
     part.write.mode("append").partitionBy(*lake.OVERWRITE_PARTITIONS).parquet(path)
     assert repair.restore_lost_rows(cleaned, path, f"{workdir}/rest").count() == 2
     assert len(contents(spark, path)) == cleaned.count() == 7
+
+
+def test_days_gone_whole_are_not_stored_or_cached_again(spark, workdir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the events were cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    cleaned = damaged(spark, f"{workdir}/silver")
+    assert repair.restore_lost_rows(cleaned, f"{workdir}/silver", f"{workdir}/work").count() == 2
+    assert spark.read.schema(lake.OVERWRITE_SCHEMA).parquet(f"{workdir}/work/rows").count() == 0
