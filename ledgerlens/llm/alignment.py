@@ -222,7 +222,7 @@ def align_segments(pair: TokenizerPair, segments: list[str], with_texts: bool =
         np.concatenate([d.valid for d in done])[place],
         counts[place],
         np.concatenate([d.pairs for d in done])[links],
-        [texts[i] for i in place.tolist()] if texts else [],
+        [texts[i] for i in place.tolist()] if with_texts else [],
     )
 
 
